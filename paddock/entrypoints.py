@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, RESULTS
 from paddock.functions.expressions import load_time_literal
-from paddock.operators.tables import overwrite_partitions, read_table, reset_layer
+from paddock.operators.tables import overwrite_partitions, path_exists, read_table, reset_layer
 from paddock.plans import analytics, quality, reports
 from paddock.plans.ingest import dedupe_results as _dedupe_results
 from paddock.plans.marts import constructor_standings as _constructor_standings
 from paddock.plans.marts import driver_standings as _driver_standings
 from paddock.plans.marts import score_top_ten
 from paddock.plans.refresh import (
+    PRESENTATION_TABLES,
     STEPS,
     apply_drop,
     changed_rows,
@@ -203,24 +204,25 @@ def rebuild_calculated_race_results(spark: SparkSession, feeds_dir: str) -> Data
 def replay_latest_drop(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Apply the latest drop a second time through every job; only audit values may change.
 
-    Runs on a copy of the warehouse built for this purpose, so the shared one is untouched.
+    The replay runs in a fresh session on a copy of the finished warehouse, so the shared
+    warehouse stays as it is, and compares every stored table before and after.
     """
     source = FeedTables(spark, feeds_dir)
-    wh = warehouse_for(spark, feeds_dir, tag="-replay")
-    _refresh_warehouse(spark, wh, source)
-    tables = [s.table for s in ALL_FEEDS] + ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
-
-    def read(t: str) -> DataFrame:
-        return wh.processed(spark, t) if t in BY_TABLE else wh.presentation(spark, t)
-
-    snapshot = warehouse_for(spark, feeds_dir, tag="-replay-before")
+    wh = warehouse(spark, feeds_dir)
+    copy = warehouse_for(spark, feeds_dir, tag="-replay")
+    tables = [s.table for s in ALL_FEEDS] + list(PRESENTATION_TABLES)
+    before = {}
+    for t in tables + ["standings_history"]:
+        layer = "processed" if t in BY_TABLE else "presentation"
+        if path_exists(spark, wh.path(layer, t) + "/_SUCCESS"):
+            wh.copy_table(spark, layer, t, copy)
     for t in tables:
-        read(t).write.mode("overwrite").parquet(snapshot.path("before", t))
-    before = {t: spark.read.schema(read(t).schema).parquet(snapshot.path("before", t)) for t in tables}
-    apply_drop(spark, wh, source, latest_drop(source), STEPS, done=set())
+        before[t] = _read_stored(spark, wh, t)
+    replay_session = spark.newSession()
+    apply_drop(replay_session, copy, FeedTables(replay_session, feeds_dir), latest_drop(source), STEPS, done=set())
     out = None
     for t in tables:
-        after = read(t)
+        after = _read_stored(spark, copy, t)
         diff = changed_rows(before[t], after, AUDIT_COLUMNS)
         tallies = after.select(F.lit(1).alias("_r"), F.lit(0).alias("_c")).unionByName(
             diff.select(F.lit(0).alias("_r"), F.lit(1).alias("_c"))
@@ -234,6 +236,10 @@ def replay_latest_drop(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return out
 
 
+def _read_stored(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
+    return wh.processed(spark, table) if table in BY_TABLE else wh.presentation(spark, table)
+
+
 # ---------------------------------------------------------------- reports
 
 

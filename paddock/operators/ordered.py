@@ -7,6 +7,11 @@ task gets an equal slice of the ordered data, equal order values always fall in
 the same slice (range partitioning is by value), and each row's global result is
 its result inside its slice plus an offset from the slices before it. The offsets
 come from a tiny per-(slice, group) aggregate, at most slices + groups rows.
+
+The sliced rows are checkpointed (reliably, into the shared checkpoint folder) before
+both passes read them: range bounds come from sampling, so two evaluations of the same
+plan could cut the slices differently, and a recomputation after a lost executor must
+not move a row to another slice.
 """
 
 from __future__ import annotations
@@ -16,13 +21,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.tables import shared_folder
+
 _PART = "_slice"
 
 
 def _slices(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], slices: int | None):
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    shared_folder(spark)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_cols)
-    return df.repartitionByRange(max(1, n), *keys).withColumn(_PART, F.spark_partition_id())
+    return df.repartitionByRange(max(1, n), *keys).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _join_offsets(local: DataFrame, offsets: DataFrame, group_cols: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ dropped by ``read_table``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,27 @@ def remove_scratch_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate data: the session's checkpoint folder.
+
+    ``spark.checkpoint.dir`` is read from the session; only a local session without one
+    gets a fresh temporary folder of its own. A cluster session without one is an error,
+    as a machine-local folder would not be visible to the executors.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
+    if not folder:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate data")
+        folder = sc.getCheckpointDir()
+    return folder.rstrip("/")
+
+
 # ---------------------------------------------------------------- reads
 
 
@@ -81,8 +103,14 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType, hidden:
     ddl = schema if isinstance(schema, str) else schema.simpleString()[len("struct<") : -1].replace(":", " ")
     full = ddl + "".join(f", {c} {t}" for c, t in (hidden or {}).items())
     df = spark.read.schema(full).parquet(path)
-    visible = [c for c in df.columns if not c.startswith(HIDDEN_PREFIX)]
-    return df.select(*visible)
+    declared = [c.strip().split(" ")[0].strip("`") for c in _top_level(ddl)]
+    return df.select(*[c for c in declared if not c.startswith(HIDDEN_PREFIX)])
+
+
+def _top_level(ddl: str) -> list[str]:
+    from paddock.feeds import _split_ddl
+
+    return _split_ddl(ddl)
 
 
 # ---------------------------------------------------------------- writes

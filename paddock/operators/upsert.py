@@ -82,30 +82,27 @@ class TableLayout:
         return table_exists(spark, self.path)
 
 
-def check_unique_keys(
-    src: DataFrame, keys: Sequence[str], partition_col: str | None = None, partition_follows_key: bool = True
-) -> list:
+def check_unique_keys(src: DataFrame, keys: Sequence[str], partition_col: str | None = None) -> list:
     """Raise DuplicateKeyError when two rows share a non-NULL key (``src`` has no exact repeats).
 
-    Returns the distinct values of ``partition_col`` in ``src``. When the partition is a
-    function of the key, one aggregate job answers both questions.
+    Returns the distinct values of ``partition_col`` in ``src``; one aggregate job answers
+    both. The per-key set of partition values is bounded by the table's partition count.
     """
-    if partition_col and not partition_follows_key:
-        check_unique_keys(src, keys)
-        return _distinct_values(src, partition_col)
-    part = [partition_col] if partition_col else []
-    per_key = src.groupBy(*part, *keys).agg(
-        F.count(F.lit(1)).alias("_n"), all_not_null(keys).alias("_full")
+    part = F.collect_set(partition_col) if partition_col else F.array()
+    per_key = src.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), all_not_null(keys).alias("_full"), part.alias("_parts")
     )
-    per_part = per_key.groupBy(*part).agg(
-        F.max(F.when(F.col("_full"), F.col("_n")).otherwise(F.lit(1))).alias("_most")
+    per_part = (
+        per_key.select(F.explode_outer("_parts").alias("_part"), "_n", "_full")
+        .groupBy("_part")
+        .agg(F.max(F.when(F.col("_full"), F.col("_n")).otherwise(F.lit(1))).alias("_most"))
     )
     rows = per_part.collect()
     if any(r["_most"] > 1 for r in rows):
         dup = per_key.where(F.col("_full") & (F.col("_n") > 1)).limit(1).collect()[0]
         shown = {k: dup[k] for k in keys}
         raise DuplicateKeyError(f"source holds different rows for key {shown}; target left unchanged")
-    return [r[partition_col] for r in rows] if partition_col else []
+    return [r["_part"] for r in rows] if partition_col else []
 
 
 def _distinct_values(df: DataFrame, column: str) -> list:
@@ -182,7 +179,7 @@ def merge_all_columns(
     (empty for an empty source, which writes nothing).
     """
     src = layout.with_partition(src.select(*[c.split(" ")[0] for c in _cols(layout.schema)]))
-    src_parts = check_unique_keys(src, keys, layout.partition_col, layout.partition_follows_key)
+    src_parts = check_unique_keys(src, keys, layout.partition_col)
     if not src_parts:
         return []
     if not layout.exists(spark):
@@ -219,7 +216,7 @@ def merge_selected_columns(
     src = layout.with_partition(
         src.withColumn(created_col, stamp).withColumn(updated_col, F.lit(None).cast("timestamp")).select(*columns)
     )
-    src_parts = check_unique_keys(src, keys, layout.partition_col, layout.partition_follows_key)
+    src_parts = check_unique_keys(src, keys, layout.partition_col)
     if not src_parts:
         return []
     touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))

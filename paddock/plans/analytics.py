@@ -269,3 +269,156 @@ def lap_time_percentiles(lap_times: DataFrame, races: DataFrame) -> DataFrame:
             F.col("_q")[1].cast("bigint").alias("p90_ms"),
         )
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB over views named after the feed tables; the final tables come from the one-pass
+# statements of the warehouse (FINAL_WAREHOUSE_CTE, PROCESSED_FACTS_CTE).
+def _with(body: str) -> str:
+    from paddock.plans.ingest import PROCESSED_FACTS_CTE
+    from paddock.plans.marts import FINAL_WAREHOUSE_CTE
+
+    return "WITH " + FINAL_WAREHOUSE_CTE + "," + PROCESSED_FACTS_CTE + ",\nseasons AS (SELECT DISTINCT race_id, race_year, circuit_id FROM races)\n" + body
+
+
+RACE_WINNERS_SQL = _with(
+    "SELECT race_id, driver_id, race_year, race_name, race_date, driver_name, team FROM race_results WHERE position = 1"
+)
+SEASON_CHAMPIONS_SQL = _with(
+    "SELECT race_year, driver_name, driver_nationality, team, total_points, wins FROM driver_standings WHERE rank = 1"
+)
+DRIVER_CAREER_SUMMARY_SQL = _with("""
+SELECT rr.driver_id, n.driver_name, CAST(count(*) AS BIGINT) AS starts,
+       CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins, CAST(count(*) FILTER (WHERE position BETWEEN 1 AND 3) AS BIGINT) AS podiums,
+       CAST(sum(points) AS BIGINT) AS total_points, min(race_year) AS first_season, max(race_year) AS last_season
+FROM race_results rr LEFT JOIN (SELECT driver_id, min(name) AS driver_name FROM drivers GROUP BY driver_id) n
+  USING (driver_id)
+GROUP BY rr.driver_id, n.driver_name""")
+POINTS_PROGRESSION_SQL = _with("""
+SELECT driver_id, race_id, race_year, race_date, points,
+       CAST(sum(coalesce(points, 0)) OVER (PARTITION BY driver_id, race_year ORDER BY race_date NULLS FIRST,
+            race_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_points
+FROM race_results""")
+GRID_VS_FINISH_SQL = _with("""
+SELECT s.race_year, r.driver_id, CAST(count(*) AS BIGINT) AS classified, avg(r.grid - r.position) AS avg_gain
+FROM results r JOIN (SELECT DISTINCT race_id, race_year FROM races) s USING (race_id)
+WHERE r.grid > 0 AND r.position IS NOT NULL
+GROUP BY s.race_year, r.driver_id""")
+NAMESAKE_DRIVERS_SQL = _with("""
+, pairs AS (SELECT DISTINCT name AS driver_name, driver_id FROM drivers WHERE name IS NOT NULL)
+SELECT * FROM pairs WHERE driver_name IN (SELECT driver_name FROM pairs GROUP BY driver_name HAVING count(*) >= 2)""")
+STANDINGS_REBUILD_DIFF_SQL = (
+    "SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS side, "
+    "CAST(NULL AS INTEGER) AS race_year WHERE false"
+)
+STALE_SCORED_ROWS_SQL = _with("""
+, rebuilt AS (
+  SELECT r.driver_id, r.race_id, s.race_year, c.name AS team_name, d.name AS driver_name, r.position, r.points,
+         CAST(11 - r.position AS INTEGER) AS calculated_points
+  FROM results r
+  JOIN (SELECT DISTINCT driver_id, name FROM drivers) d USING (driver_id)
+  JOIN (SELECT DISTINCT constructor_id, name FROM constructors) c USING (constructor_id)
+  JOIN (SELECT DISTINCT race_id, race_year FROM races) s USING (race_id)
+  WHERE r.position <= 10
+),
+differing AS (
+  SELECT k.driver_id, k.race_id, k.position AS stored_position FROM calculated_race_results k
+  WHERE NOT EXISTS (
+    SELECT 1 FROM rebuilt b WHERE b.driver_id = k.driver_id AND b.race_id = k.race_id
+      AND b.race_year IS NOT DISTINCT FROM k.race_year AND b.team_name IS NOT DISTINCT FROM k.team_name
+      AND b.driver_name IS NOT DISTINCT FROM k.driver_name AND b.position IS NOT DISTINCT FROM k.position
+      AND b.points IS NOT DISTINCT FROM k.points AND b.calculated_points IS NOT DISTINCT FROM k.calculated_points)
+)
+SELECT f.driver_id, f.race_id, f.stored_position, cur.current_position
+FROM differing f LEFT JOIN (
+  SELECT driver_id, race_id, min(position) AS current_position FROM results
+  WHERE driver_id IS NOT NULL AND race_id IS NOT NULL GROUP BY ALL) cur USING (driver_id, race_id)""")
+MID_SEASON_TRANSFERS_SQL = _with("""
+SELECT s.race_year, r.driver_id, CAST(count(DISTINCT r.constructor_id) AS BIGINT) AS teams,
+       CAST(count(*) AS BIGINT) AS races
+FROM results r JOIN (SELECT DISTINCT race_id, race_year FROM races) s USING (race_id)
+WHERE r.driver_id IS NOT NULL AND r.constructor_id IS NOT NULL
+GROUP BY s.race_year, r.driver_id HAVING count(DISTINCT r.constructor_id) >= 2""")
+RESULT_CORRECTIONS_SQL = """
+WITH keyed AS (SELECT * FROM result_feed WHERE resultId IS NOT NULL AND raceId IS NOT NULL),
+spans AS (
+  SELECT resultId, raceId, min(file_date) AS first_drop, max(file_date) AS last_drop,
+         CAST(count(DISTINCT file_date) AS BIGINT) AS drops
+  FROM keyed GROUP BY resultId, raceId HAVING count(DISTINCT file_date) >= 2)
+SELECT s.*,
+  (SELECT min(k.position) FROM keyed k WHERE k.resultId = s.resultId AND k.raceId = s.raceId
+     AND k.file_date = s.first_drop) AS position_before,
+  (SELECT min(k.position) FROM keyed k WHERE k.resultId = s.resultId AND k.raceId = s.raceId
+     AND k.file_date = s.last_drop) AS position_after
+FROM spans s"""
+CIRCUIT_RECORDS_SQL = _with("""
+, laps AS (SELECT l.*, s.race_year, s.circuit_id FROM lap_times l JOIN seasons s USING (race_id)
+           WHERE l.milliseconds IS NOT NULL)
+SELECT circuit_id, race_id, driver_id, lap, race_year, milliseconds FROM laps
+QUALIFY milliseconds = min(milliseconds) OVER (PARTITION BY circuit_id)""")
+FASTEST_PIT_STOPS_BY_SEASON_SQL = _with("""
+, stops AS (SELECT p.*, s.race_year FROM pit_stops p JOIN (SELECT DISTINCT race_id, race_year FROM races) s
+            USING (race_id) WHERE p.milliseconds IS NOT NULL)
+SELECT race_year, race_id, driver_id, stop, milliseconds,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY milliseconds) AS INTEGER) AS stop_rank
+FROM stops QUALIFY stop_rank <= 10""")
+POLE_CONVERSION_SQL = _with("""
+, poles AS (SELECT DISTINCT race_id, driver_id FROM qualifying WHERE position = 1),
+wins AS (SELECT DISTINCT race_id, driver_id FROM results WHERE position = 1)
+SELECT s.race_year, CAST(count(*) AS BIGINT) AS poles, CAST(count(w.race_id) AS BIGINT) AS converted
+FROM poles p JOIN (SELECT DISTINCT race_id, race_year FROM races) s USING (race_id)
+LEFT JOIN wins w ON w.race_id = p.race_id AND w.driver_id = p.driver_id
+GROUP BY s.race_year""")
+LAP_CONSISTENCY_SQL = _with("""
+SELECT l.race_id, l.driver_id, CAST(count(*) AS BIGINT) AS laps, avg(l.milliseconds) AS mean_ms,
+       stddev_samp(l.milliseconds) AS stddev_ms
+FROM lap_times l
+WHERE l.milliseconds IS NOT NULL AND l.lap <> 1 AND NOT EXISTS (
+  SELECT 1 FROM pit_stops p WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap = l.lap)
+GROUP BY l.race_id, l.driver_id HAVING count(*) >= 2""")
+GAP_TO_LEADER_SQL = _with("""
+, elapsed AS (
+  SELECT race_id, driver_id, lap, CAST(sum(milliseconds) OVER (PARTITION BY race_id, driver_id ORDER BY lap
+         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS elapsed_ms
+  FROM lap_times WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND lap IS NOT NULL AND milliseconds IS NOT NULL)
+SELECT race_id, driver_id, lap, elapsed_ms,
+       CAST(elapsed_ms - min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS BIGINT) AS gap_ms
+FROM elapsed""")
+LAP_POSITION_GAINS_SQL = _with("""
+, laps AS (SELECT race_id, driver_id, lap, position FROM lap_times
+           WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND lap IS NOT NULL AND position IS NOT NULL),
+gains AS (SELECT a.race_id, sum(greatest(b.position - a.position, 0)) AS g FROM laps a
+          JOIN laps b ON b.race_id = a.race_id AND b.driver_id = a.driver_id AND b.lap = a.lap - 1 GROUP BY a.race_id)
+SELECT r.race_id, CAST(coalesce(g.g, 0) AS BIGINT) AS places_gained
+FROM (SELECT DISTINCT race_id FROM lap_times WHERE race_id IS NOT NULL) r LEFT JOIN gains g USING (race_id)""")
+FASTEST_LAPS_SQL = _with("""
+SELECT race_id, driver_id, lap, milliseconds, time FROM lap_times
+WHERE race_id IS NOT NULL AND milliseconds IS NOT NULL
+QUALIFY milliseconds = min(milliseconds) OVER (PARTITION BY race_id)""")
+PIT_STOP_SUMMARY_SQL = _with("""
+SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
+       min(milliseconds) AS fastest_ms, max(milliseconds) AS slowest_ms, avg(milliseconds) AS avg_ms
+FROM pit_stops GROUP BY race_id, driver_id""")
+
+
+def _session_ms_sql(col: str) -> str:
+    pat = "'^([0-9]+):([0-5][0-9])\\.([0-9]{3})$'"
+    return (
+        f"CASE WHEN regexp_matches({col}, {pat}) THEN "
+        f"TRY_CAST(regexp_extract({col}, {pat}, 1) AS BIGINT) * 60000 + "
+        f"CAST(regexp_extract({col}, {pat}, 2) AS BIGINT) * 1000 + CAST(regexp_extract({col}, {pat}, 3) AS BIGINT) END"
+    )
+
+
+QUALIFYING_BEST_LAP_SQL = _with(f"""
+SELECT qualify_id, race_id, driver_id, position,
+       least({_session_ms_sql("q1")}, {_session_ms_sql("q2")}, {_session_ms_sql("q3")}) AS best_ms
+FROM qualifying""")
+LAP_POSITION_CHANGES_SQL = _with("""
+, laps AS (SELECT * FROM lap_times WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND lap IS NOT NULL),
+span AS (SELECT race_id, driver_id, min(lap) AS first_lap, max(lap) AS last_lap FROM laps GROUP BY ALL)
+SELECT s.race_id, s.driver_id, s.first_lap, s.last_lap, a.position AS start_position, b.position AS end_position,
+       CAST(a.position - b.position AS INTEGER) AS gained
+FROM span s
+JOIN laps a ON a.race_id = s.race_id AND a.driver_id = s.driver_id AND a.lap = s.first_lap
+JOIN laps b ON b.race_id = s.race_id AND b.driver_id = s.driver_id AND b.lap = s.last_lap""")

@@ -92,3 +92,68 @@ def processed_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, over views named after the feed tables) of the processed fact
+# tables after every drop: within a drop exact repeats count once; across drops the
+# latest drop's row wins per non-NULL key, and rows with a NULL key part are all kept.
+def _final_facts_sql(feed: str, table: str, renames: str, key: list[str]) -> str:
+    full = " AND ".join(f"{k} IS NOT NULL" for k in key)
+    return f"""
+{table}_drop AS (SELECT DISTINCT {renames}, file_date FROM {feed}),
+{table} AS (
+  SELECT * FROM {table}_drop WHERE {full}
+  QUALIFY row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY file_date DESC) = 1
+  UNION ALL SELECT * FROM {table}_drop WHERE NOT ({full})
+)"""
+
+
+PROCESSED_FACTS_CTE = ",".join(
+    [
+        _final_facts_sql(
+            "pit_stop_feed", "pit_stops",
+            "raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds",
+            ["race_id", "driver_id", "stop"],
+        ),
+        _final_facts_sql(
+            "lap_time_feed", "lap_times",
+            "raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds",
+            ["race_id", "driver_id", "lap"],
+        ),
+        _final_facts_sql(
+            "qualifying_feed", "qualifying",
+            "qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, "
+            "number, position, q1, q2, q3",
+            ["qualify_id", "race_id"],
+        ),
+        """
+races AS (
+  SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, date, time
+  FROM race_feed WHERE file_date = (SELECT max(file_date) FROM race_feed)
+),
+drivers AS (
+  SELECT driverId AS driver_id, name.forename || ' ' || name.surname AS name
+  FROM driver_feed WHERE file_date = (SELECT max(file_date) FROM driver_feed)
+),
+constructors AS (
+  SELECT constructorId AS constructor_id, name
+  FROM constructor_feed WHERE file_date = (SELECT max(file_date) FROM constructor_feed)
+)""",
+    ]
+)
+
+DEDUPE_RESULTS_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_date, raceId, driverId
+    ORDER BY resultId IS NULL, resultId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+             position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST,
+             laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST,
+             rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST, statusId NULLS FIRST) AS _rn
+  FROM result_feed) WHERE _rn = 1
+"""
+
+RESULTS_BY_RACE_SQL = """
+SELECT * FROM result_feed r
+WHERE file_date = (SELECT max(file_date) FROM result_feed x WHERE x.raceId IS NOT DISTINCT FROM r.raceId)
+"""

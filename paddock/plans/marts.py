@@ -20,7 +20,11 @@ from paddock.operators.tables import create_typed_table, overwrite_partitions
 from paddock.operators.upsert import _partition_filter, merge_all_columns, merge_selected_columns
 from paddock.plans.warehouse import Warehouse
 
-STANDINGS_ORDER = (F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last())
+
+
+def standings_order():
+    """Season order: points descending (NULL last), then wins descending."""
+    return (F.col("total_points").desc_nulls_last(), F.col("wins").desc_nulls_last())
 
 
 def _dims(races: DataFrame, drivers: DataFrame, constructors: DataFrame, circuits: DataFrame | None = None):
@@ -108,7 +112,7 @@ def driver_standings(race_results: DataFrame) -> DataFrame:
         F.sum("points").cast("bigint").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    return rank_within(totals, ["race_year"], STANDINGS_ORDER, "rank").select(
+    return rank_within(totals, ["race_year"], standings_order(), "rank").select(
         *keys, "total_points", "wins", "rank"
     )
 
@@ -119,7 +123,7 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
         F.sum("points").cast("bigint").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    return rank_within(totals, ["race_year"], STANDINGS_ORDER, "rank").select(
+    return rank_within(totals, ["race_year"], standings_order(), "rank").select(
         "race_year", "team", "total_points", "wins", "rank"
     )
 
@@ -198,3 +202,122 @@ def refresh_calculated(spark: SparkSession, wh: Warehouse, file_date: str, load_
 
 def _columns(table: str) -> list[str]:
     return [c.split(" ")[0] for c in PRESENTATION_DDL[table].split(", ")]
+
+
+# ------------------------------------------------------------------ reference SQL
+#
+# The final state of the warehouse stated in one pass over all drops, as DuckDB SQL over
+# the feed tables (views named after the feeds). Applying drops in date order means: for
+# a processed fact key, the latest drop's row wins (rows with a NULL key part are all
+# kept); every drop widens and scores the rows it wrote against its own dimension
+# snapshot; a presentation key keeps the latest drop's row, except that the scored
+# results keep the first drop's descriptive values and take the latest drop's scores.
+# Tests compare the incremental jobs with it; it assumes every drop carries all four
+# dimension feeds, as the snapshot feeds do.
+FINAL_WAREHOUSE_CTE = """
+res_dd AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY file_date, raceId, driverId
+      ORDER BY resultId IS NULL, resultId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+               position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST,
+               laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST,
+               rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST, statusId NULLS FIRST) AS _rn
+    FROM result_feed) WHERE _rn = 1
+),
+res_drop AS (
+  SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
+         number, grid, position, positionText AS position_text, positionOrder AS position_order,
+         CASE WHEN points = floor(points) THEN TRY_CAST(points AS INTEGER) END AS points, laps, time,
+         milliseconds, fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
+         fastestLapSpeed AS fastest_lap_speed, file_date
+  FROM res_dd
+),
+results AS (
+  SELECT * FROM res_drop WHERE result_id IS NOT NULL AND race_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY result_id, race_id ORDER BY file_date DESC) = 1
+  UNION ALL
+  SELECT * FROM res_drop WHERE result_id IS NULL OR race_id IS NULL
+),
+races_d AS (SELECT DISTINCT file_date, raceId AS race_id, year AS race_year, name AS race_name, date AS race_date,
+                   circuitId AS circuit_id FROM race_feed),
+circuits_d AS (SELECT DISTINCT file_date, circuitId AS circuit_id, location AS circuit_location FROM circuit_feed),
+drivers_d AS (SELECT DISTINCT file_date, driverId AS driver_id, name.forename || ' ' || name.surname AS driver_name,
+                     number AS driver_number, nationality AS driver_nationality FROM driver_feed),
+teams_d AS (SELECT DISTINCT file_date, constructorId AS constructor_id, name AS team FROM constructor_feed),
+widened AS (
+  SELECT r.race_id, r.driver_id, ra.race_year, ra.race_name, ra.race_date, ci.circuit_location, d.driver_name,
+         d.driver_number, d.driver_nationality, t.team, r.grid, r.fastest_lap, r.time AS race_time, r.points,
+         r.position, r.file_date
+  FROM res_drop r
+  JOIN races_d ra ON ra.file_date = r.file_date AND ra.race_id = r.race_id
+  JOIN circuits_d ci ON ci.file_date = r.file_date AND ci.circuit_id = ra.circuit_id
+  JOIN drivers_d d ON d.file_date = r.file_date AND d.driver_id = r.driver_id
+  JOIN teams_d t ON t.file_date = r.file_date AND t.constructor_id = r.constructor_id
+),
+race_results AS (
+  SELECT * FROM widened QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC) = 1
+),
+driver_totals AS (
+  SELECT race_year, driver_name, driver_nationality, team, CAST(sum(points) AS BIGINT) AS total_points,
+         CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins
+  FROM race_results GROUP BY ALL
+),
+driver_standings AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+  FROM driver_totals
+),
+team_totals AS (
+  SELECT race_year, team, CAST(sum(points) AS BIGINT) AS total_points, CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins
+  FROM race_results GROUP BY ALL
+),
+constructor_standings AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+  FROM team_totals
+),
+scored AS (
+  SELECT r.driver_id, r.race_id, ra.race_year, t.team AS team_name, d.driver_name, r.position, r.points,
+         CAST(11 - r.position AS INTEGER) AS calculated_points, r.file_date
+  FROM res_drop r
+  JOIN drivers_d d ON d.file_date = r.file_date AND d.driver_id = r.driver_id
+  JOIN teams_d t ON t.file_date = r.file_date AND t.constructor_id = r.constructor_id
+  JOIN races_d ra ON ra.file_date = r.file_date AND ra.race_id = r.race_id
+  WHERE r.position <= 10
+),
+scored_first AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date) = 1),
+scored_last AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date DESC) = 1),
+calculated_race_results AS (
+  SELECT f.driver_id, f.race_id, f.race_year, f.team_name, f.driver_name, l.position, l.points, l.calculated_points,
+         f.file_date <> l.file_date AS updated
+  FROM scored_first f JOIN scored_last l USING (driver_id, race_id)
+)
+"""
+
+RACE_RESULTS_SQL = "WITH " + FINAL_WAREHOUSE_CTE + " SELECT * EXCLUDE (file_date), file_date FROM race_results"
+DRIVER_STANDINGS_SQL = "WITH " + FINAL_WAREHOUSE_CTE + " SELECT * FROM driver_standings"
+CONSTRUCTOR_STANDINGS_SQL = "WITH " + FINAL_WAREHOUSE_CTE + " SELECT * FROM constructor_standings"
+CALCULATED_RACE_RESULTS_SQL = "WITH " + FINAL_WAREHOUSE_CTE + " SELECT * FROM calculated_race_results"
+AFFECTED_SEASONS_SQL = "WITH " + FINAL_WAREHOUSE_CTE + " SELECT DISTINCT file_date, race_year FROM widened"
+STANDINGS_HISTORY_SQL = (
+    "WITH "
+    + FINAL_WAREHOUSE_CTE
+    + """,
+drop_dates AS (SELECT DISTINCT file_date FROM widened),
+as_of AS (
+  SELECT d.file_date AS as_of_drop, w.* EXCLUDE (file_date)
+  FROM widened w JOIN drop_dates d ON w.file_date <= d.file_date
+  QUALIFY row_number() OVER (PARTITION BY d.file_date, w.race_id, w.driver_id ORDER BY w.file_date DESC) = 1
+),
+refreshed AS (
+  SELECT a.* FROM as_of a
+  JOIN (SELECT DISTINCT file_date, race_year FROM widened) s
+    ON s.file_date = a.as_of_drop AND s.race_year IS NOT DISTINCT FROM a.race_year
+),
+totals AS (
+  SELECT as_of_drop AS file_date, race_year, driver_name, driver_nationality, team,
+         CAST(sum(points) AS BIGINT) AS total_points, CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins
+  FROM refreshed GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY file_date, race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+FROM totals"""
+)

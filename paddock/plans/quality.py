@@ -121,3 +121,50 @@ def quarantine_results(
     )
     columns = RESULTS.columns + ["file_date"]
     return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*columns, "reason")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+def _quality_sql_for(spec) -> str:
+    keys = list(spec.key)
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    refs = [
+        f"({col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target.feed} x "
+        f"WHERE x.file_date = t.file_date AND x.{col} = t.{col}))"
+        for col, target in REFERENCES.items()
+        if col in spec.columns and target is not spec
+    ]
+    unknown = " OR ".join(refs) if refs else "false"
+    frac = "points IS NOT NULL AND points <> floor(points)" if spec is RESULTS else "false"
+    return f"""
+SELECT '{spec.feed}' AS feed, b.file_date, b.row_count, b.row_count - dr.n AS exact_repeats, b.null_keys,
+       b.full_rows - coalesce(dk.n, 0) AS repeated_keys, b.unknown_refs, b.fractional_points
+FROM (
+  SELECT file_date, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE {null_key}) AS BIGINT) AS null_keys,
+         CAST(count(*) FILTER (WHERE NOT ({null_key})) AS BIGINT) AS full_rows, CAST(count(*) FILTER (WHERE _unknown) AS BIGINT) AS unknown_refs,
+         CAST(count(*) FILTER (WHERE {frac}) AS BIGINT) AS fractional_points
+  FROM (SELECT t.*, {unknown} AS _unknown FROM {spec.feed} t) GROUP BY file_date) b
+JOIN (SELECT file_date, count(*) AS n FROM (SELECT DISTINCT * FROM {spec.feed}) GROUP BY file_date) dr USING (file_date)
+LEFT JOIN (SELECT file_date, count(*) AS n FROM (SELECT DISTINCT file_date, {", ".join(keys)} FROM {spec.feed}
+           WHERE NOT ({null_key})) GROUP BY file_date) dk USING (file_date)"""
+
+
+FEED_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_quality_sql_for(s) for s in ALL_FEEDS)
+
+QUARANTINE_UNMATCHED_RESULTS_SQL = """
+SELECT * FROM (
+  SELECT r.*, CASE
+    WHEN r.resultId IS NULL OR r.raceId IS NULL OR r.driverId IS NULL THEN 'null_key'
+    WHEN NOT EXISTS (SELECT 1 FROM race_feed x WHERE x.file_date = r.file_date AND x.raceId = r.raceId)
+      THEN 'unknown_race'
+    WHEN NOT EXISTS (SELECT 1 FROM race_feed x JOIN circuit_feed c ON c.file_date = x.file_date
+                     AND c.circuitId = x.circuitId WHERE x.file_date = r.file_date AND x.raceId = r.raceId)
+      THEN 'unknown_circuit'
+    WHEN NOT EXISTS (SELECT 1 FROM driver_feed x WHERE x.file_date = r.file_date AND x.driverId = r.driverId)
+      THEN 'unknown_driver'
+    WHEN NOT EXISTS (SELECT 1 FROM constructor_feed x WHERE x.file_date = r.file_date
+                     AND x.constructorId = r.constructorId)
+      THEN 'unknown_constructor'
+    WHEN r.points <> floor(r.points) THEN 'fractional_points'
+  END AS reason
+  FROM result_feed r
+) WHERE reason IS NOT NULL"""

@@ -7,11 +7,17 @@ run that stopped half way resumes at the first step not yet applied and reaches
 tables (no step is applied twice, which matters for the scored results' ``updated_date``).
 A step whose inputs the drop does not carry (no results rows, say) is recorded without
 running any Spark job.
+
+Within a drop, steps run in dependency waves: the eight feed loads, then race results and
+scored results, then the two standings. Steps of one wave touch different tables, so they
+are submitted as concurrent Spark jobs; a weekly drop is small, and running its jobs side
+by side keeps the executors busy instead of idling between many short jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +61,14 @@ def run_step(spark: SparkSession, wh: Warehouse, source, file_date: str, step: s
         raise ValueError(step)
 
 
+# Steps of a wave only depend on earlier waves.
+WAVES = (
+    tuple(f"ingest_{s.table}" for s in ALL_FEEDS),
+    ("race_results", "calculated_race_results"),
+    ("driver_standings", "constructor_standings"),
+)
+
+
 def apply_drop(
     spark: SparkSession,
     wh: Warehouse,
@@ -63,18 +77,39 @@ def apply_drop(
     steps: tuple[str, ...] = STEPS,
     done: set | None = None,
     on_step: Callable[[str, str], None] | None = None,
+    parallel: int = 4,
 ) -> None:
-    """Apply one drop through ``steps``, skipping those already in the ledger."""
+    """Apply one drop through ``steps`` wave by wave, skipping those already in the ledger.
+
+    A failing step fails the drop (its exception is raised) after the other steps of its
+    wave finished; steps recorded before stay recorded, so a rerun resumes after them.
+    """
     done = applied_steps(spark, wh) if done is None else done
     load_time = datetime.now(timezone.utc)
-    for step in steps:
-        if (file_date, step) in done:
-            continue
+
+    def one(step: str) -> str:
         run_step(spark, wh, source, file_date, step, load_time)
         _record(spark, wh, file_date, step)
-        done.add((file_date, step))
-        if on_step:
-            on_step(file_date, step)
+        return step
+
+    for wave in WAVES:
+        todo = [s for s in wave if s in steps and (file_date, s) not in done]
+        if not todo:
+            continue
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
+            futures = [pool.submit(one, s) for s in todo]
+            errors = []
+            for f in futures:
+                try:
+                    step = f.result()
+                except Exception as e:  # collect, then raise the first after the wave
+                    errors.append(e)
+                    continue
+                done.add((file_date, step))
+                if on_step:
+                    on_step(file_date, step)
+        if errors:
+            raise errors[0]
 
 
 def refresh_warehouse(

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paddock.feeds import PRESENTATION_DDL, PROCESSED_DDL, UPSERT, BY_TABLE
 from paddock.functions.expressions import race_bucket
-from paddock.operators.tables import read_table
+from paddock.operators.tables import read_table, shared_folder
 from paddock.operators.upsert import TableLayout
 
 BUCKET_COL = "_bucket"
@@ -74,6 +73,24 @@ class Warehouse:
             )
         raise KeyError(table)
 
+    def partition_column(self, table: str) -> str | None:
+        """Physical partition column of a stored table (None when unpartitioned)."""
+        if table in BY_TABLE:
+            return BUCKET_COL if BY_TABLE[table].load == UPSERT else BY_TABLE[table].partition_by
+        return {
+            "calculated_race_results": BUCKET_COL,
+            "standings_history": "file_date",
+        }.get(table, "race_year")
+
+    def copy_table(self, spark: SparkSession, layer: str, table: str, to: "Warehouse") -> None:
+        """Copy one stored table, files and partition layout, into another warehouse."""
+        part = self.partition_column(table)
+        rows = spark.read.parquet(self.path(layer, table))
+        writer = rows.write.mode("overwrite")
+        if part:
+            writer = writer.partitionBy(part)
+        writer.parquet(to.path(layer, table))
+
     def processed(self, spark: SparkSession, table: str) -> DataFrame:
         """A processed table as readers see it (declared columns, no storage columns)."""
         spec = BY_TABLE[table]
@@ -87,23 +104,6 @@ class Warehouse:
         return read_table(spark, self.path("presentation", table), PRESENTATION_DDL[table])
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
-
-    Only a local session with no setting gets a fresh temporary folder of its own;
-    a cluster session without one is an error, as a machine-local folder would not be
-    visible to the executors.
-    """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))
-    return sc.getCheckpointDir().rstrip("/")
-
-
 def warehouse_for(spark: SparkSession, feeds_dir: str, buckets: int = DEFAULT_BUCKETS, tag: str = "") -> Warehouse:
     """The session's warehouse built from the feed tables in ``feeds_dir``.
 
