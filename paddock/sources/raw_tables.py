@@ -39,19 +39,26 @@ def _reader_schema(spec: FeedSpec) -> tuple[str, list[tuple[str, str]]]:
     return ", ".join(cols), converted
 
 
+def _drop(spark: SparkSession, database: str, table: str) -> None:
+    """Drop an earlier raw table or view of that name (the landing files are untouched)."""
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        return
+    kind = spark.catalog.getTable(f"{database}.{table}").tableType
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} `{database}`.`{table}`")
+
+
 def register_raw_table(spark: SparkSession, database: str, spec: FeedSpec, landing_glob: str) -> str:
     """Drop and register the raw table of one feed over all drops; returns its qualified name."""
     schema, converted = _reader_schema(spec)
     name = f"`{database}`.`{spec.table}`"
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop(spark, database, spec.table)
     options = _opts(spec)
     options = f"path '{landing_glob}'" + (f", {options}" if options else "")
     if not converted:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING {spec.landing_format} OPTIONS ({options})")
         return name
     files = f"`{database}`.`{spec.table}_files`"
-    spark.sql(f"DROP TABLE IF EXISTS {files}")
+    _drop(spark, database, f"{spec.table}_files")
     spark.sql(f"CREATE TABLE {files} ({schema}) USING {spec.landing_format} OPTIONS ({options})")
     select = []
     for col in _split_ddl(spec.raw_schema):
