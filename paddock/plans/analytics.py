@@ -102,8 +102,13 @@ def result_corrections(result_feed: DataFrame) -> DataFrame:
             F.min("file_date").alias("first_drop"),
             F.max("file_date").alias("last_drop"),
             F.count_distinct("file_date").alias("drops"),
-            F.min_by("position", "file_date").alias("position_before"),
-            F.max_by("position", "file_date").alias("position_after"),
+            # Within the first (last) drop, the smallest non-NULL position, so repeats agree.
+            F.min_by("position", F.struct("file_date", F.col("position").isNull(), "position")).alias(
+                "position_before"
+            ),
+            F.max_by("position", F.struct("file_date", F.col("position").isNotNull(), -F.col("position"))).alias(
+                "position_after"
+            ),
         )
         .where(F.col("drops") >= 2)
     )

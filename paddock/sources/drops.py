@@ -94,3 +94,19 @@ class LandingFolders:
     def glob(self, spec: FeedSpec) -> str:
         """Path pattern covering the feed in every drop folder."""
         return f"{self.root}/*/{spec.landing_path}"
+
+
+class FeedFrames(FeedTables):
+    """Drops from DataFrames already at hand (one per feed, each with ``file_date``).
+
+    For feeds produced upstream in the same job, or built in memory for tests.
+    """
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self.frames = frames
+
+    def feed(self, spec: FeedSpec) -> DataFrame:
+        if spec.feed in self.frames:
+            return self.frames[spec.feed].select(*spec.columns, "file_date")
+        return self.spark.createDataFrame([], spec.schema + ", file_date STRING")
