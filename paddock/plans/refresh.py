@@ -77,7 +77,7 @@ def apply_drop(
     steps: tuple[str, ...] = STEPS,
     done: set | None = None,
     on_step: Callable[[str, str], None] | None = None,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> None:
     """Apply one drop through ``steps`` wave by wave, skipping those already in the ledger.
 
