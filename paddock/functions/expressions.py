@@ -55,13 +55,15 @@ def session_time_ms(text: Column | str) -> Column:
     return F.when(t.rlike(SESSION_TIME_PATTERN), total)
 
 
-def race_bucket(race_id: Column | str, buckets: int) -> Column:
-    """Hidden storage bucket of a fact row: race_id modulo the bucket count (NULL stays NULL).
+def race_bucket(race_id: str, races_per_bucket: int) -> Column:
+    """Hidden storage bucket of a fact row: ``race_id DIV races_per_bucket`` (NULL stays NULL).
 
-    All rows of a race share a bucket, so a drop that brings a few races rewrites
-    only a few buckets of the fact tables.
+    Race ids are issued in calendar order, so a range of ids is a stretch of seasons: a
+    weekly drop's new races share the newest bucket or two, and older buckets are
+    rewritten only for the races a drop corrects. Each bucket holds at most
+    ``races_per_bucket`` races, so partitions stay bounded as the archive grows.
     """
-    return F.pmod(_col(race_id), F.lit(buckets)).cast("int")
+    return F.expr(f"`{race_id}` DIV {int(races_per_bucket)}")
 
 
 def load_time_literal(load_time: datetime | None = None) -> Column:

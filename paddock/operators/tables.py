@@ -116,12 +116,21 @@ def _top_level(ddl: str) -> list[str]:
 # ---------------------------------------------------------------- writes
 
 
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Gather each partition value's rows into few write tasks (one file each, not one per task).
+
+    The ``rebalance`` hint lets adaptive execution split a partition value holding a large
+    share of the rows over several tasks and merge small ones, so files stay evenly sized.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a whole table (static overwrite), optionally laid out by one column."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        df.transform(lambda d: clustered(d, partition_by)).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
@@ -130,7 +139,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     The overwrite mode is set on this write, not on the session, so other writes keep static semantics.
     """
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

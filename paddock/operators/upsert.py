@@ -3,6 +3,10 @@
 Parquet has no MERGE, so an upsert is expressed with DataFrame operators and a
 partition overwrite:
 
+0. Stage the source once as Parquet in a scratch folder of this run: every later step
+   reads the staged rows instead of recomputing the source's joins and dedupe, lineage
+   is cut (a lost executor never recomputes the source), and the planner sees the real
+   size of the drop when it decides to broadcast it.
 1. In one aggregate over the source's key columns, reject a source holding two
    different rows for one non-NULL key (before anything is written) and list the
    partitions it touches (bounded by the partition count, never by rows).
@@ -71,7 +75,7 @@ class TableLayout:
         return spark.read.schema(ddl).parquet(self.path)
 
     def _hidden_ddl(self) -> dict:
-        return {self.partition_col: "INT"} if self.hidden else {}
+        return {self.partition_col: "BIGINT"} if self.hidden else {}
 
     def with_partition(self, df: DataFrame) -> DataFrame:
         if self.hidden:
@@ -166,6 +170,12 @@ def _write_back(
         overwrite_partitions(combined, layout.path, layout.partition_col)
 
 
+def _staged(spark: SparkSession, src: DataFrame, staging_root: str):
+    path = new_scratch_path(spark, staging_root)
+    src.write.mode("overwrite").parquet(path)
+    return spark.read.schema(src.schema).parquet(path), path
+
+
 def merge_all_columns(
     spark: SparkSession,
     src: DataFrame,
@@ -179,19 +189,24 @@ def merge_all_columns(
     (empty for an empty source, which writes nothing).
     """
     src = layout.with_partition(src.select(*[c.split(" ")[0] for c in _cols(layout.schema)]))
-    src_parts = check_unique_keys(src, keys, layout.partition_col)
-    if not src_parts:
-        return []
-    if not layout.exists(spark):
-        write_snapshot(src, layout.path, layout.partition_col)
-        return _sorted(src_parts)
-    touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))
-    tgt = layout.read_with_partition(spark).where(_partition_filter(layout.partition_col, touched))
-    kept_null = tgt.where(any_null(keys))
-    kept = tgt.where(all_not_null(keys)).join(src.select(*keys).where(all_not_null(keys)), list(keys), "left_anti")
-    combined = kept_null.unionByName(kept).unionByName(src)
-    _write_back(spark, layout, combined, src_parts, touched, staging_root)
-    return touched
+    src, staged_path = _staged(spark, src, staging_root)
+    try:
+        src_parts = check_unique_keys(src, keys, layout.partition_col)
+        if not src_parts:
+            return []
+        if not layout.exists(spark):
+            write_snapshot(src, layout.path, layout.partition_col)
+            return _sorted(src_parts)
+        touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))
+        tgt = layout.read_with_partition(spark).where(_partition_filter(layout.partition_col, touched))
+        kept_null = tgt.where(any_null(keys))
+        src_keys = src.select(*keys).where(all_not_null(keys))
+        kept = tgt.where(all_not_null(keys)).join(src_keys, list(keys), "left_anti")
+        combined = kept_null.unionByName(kept).unionByName(src)
+        _write_back(spark, layout, combined, src_parts, touched, staging_root)
+        return touched
+    finally:
+        remove_scratch_path(spark, staged_path)
 
 
 def merge_selected_columns(
@@ -216,32 +231,36 @@ def merge_selected_columns(
     src = layout.with_partition(
         src.withColumn(created_col, stamp).withColumn(updated_col, F.lit(None).cast("timestamp")).select(*columns)
     )
-    src_parts = check_unique_keys(src, keys, layout.partition_col)
-    if not src_parts:
-        return []
-    touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))
-    tgt = layout.read_with_partition(spark).where(_partition_filter(layout.partition_col, touched))
-    s = src.withColumn("_in_s", F.lit(True)).alias("s")
-    t = tgt.withColumn("_in_t", F.lit(True)).alias("t")
-    cond = None
-    for k in keys:
-        c = F.col(f"s.{k}") == F.col(f"t.{k}")
-        cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
-    in_t = F.col("t._in_t").isNotNull()
-    matched = in_t & F.col("s._in_s").isNotNull()
-    out = []
-    for c in columns + ([layout.partition_col] if layout.hidden else []):
-        if c == updated_col:
-            expr = F.when(matched, stamp).when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
-        elif c in update_columns:
-            expr = F.when(matched | ~in_t, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-        else:
-            expr = F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
-        out.append(expr.alias(c))
-    combined = joined.select(*out)
-    _write_back(spark, layout, combined, src_parts, touched, staging_root)
-    return touched
+    src, staged_path = _staged(spark, src, staging_root)
+    try:
+        src_parts = check_unique_keys(src, keys, layout.partition_col)
+        if not src_parts:
+            return []
+        touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))
+        tgt = layout.read_with_partition(spark).where(_partition_filter(layout.partition_col, touched))
+        s = src.withColumn("_in_s", F.lit(True)).alias("s")
+        t = tgt.withColumn("_in_t", F.lit(True)).alias("t")
+        cond = None
+        for k in keys:
+            c = F.col(f"s.{k}") == F.col(f"t.{k}")
+            cond = c if cond is None else cond & c
+        joined = t.join(s, cond, "full_outer")
+        in_t = F.col("t._in_t").isNotNull()
+        matched = in_t & F.col("s._in_s").isNotNull()
+        out = []
+        for c in columns + ([layout.partition_col] if layout.hidden else []):
+            if c == updated_col:
+                expr = F.when(matched, stamp).when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
+            elif c in update_columns:
+                expr = F.when(matched | ~in_t, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+            else:
+                expr = F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
+            out.append(expr.alias(c))
+        combined = joined.select(*out)
+        _write_back(spark, layout, combined, src_parts, touched, staging_root)
+        return touched
+    finally:
+        remove_scratch_path(spark, staged_path)
 
 
 def _cols(ddl: str) -> list[str]:

@@ -184,7 +184,7 @@ def refresh_calculated(spark: SparkSession, wh: Warehouse, file_date: str, load_
     """
     load_time = load_time or datetime.now(timezone.utc)
     layout = wh.layout("calculated_race_results")
-    create_typed_table(spark, layout.path, PRESENTATION_DDL["calculated_race_results"] + ", _bucket INT", "_bucket")
+    create_typed_table(spark, layout.path, PRESENTATION_DDL["calculated_race_results"] + ", _bucket BIGINT", "_bucket")
     results = wh.processed(spark, "results").where(F.col("file_date") == F.lit(file_date))
     scored = score_top_ten(
         results, wh.processed(spark, "drivers"), wh.processed(spark, "constructors"), wh.processed(spark, "races")

@@ -88,6 +88,8 @@ def apply_drop(
     load_time = datetime.now(timezone.utc)
 
     def one(step: str) -> str:
+        # Job descriptions are thread-local: every Spark job of this step carries its name.
+        spark.sparkContext.setJobDescription(f"paddock {file_date} {step}")
         run_step(spark, wh, source, file_date, step, load_time)
         _record(spark, wh, file_date, step)
         return step

@@ -5,9 +5,11 @@
     <root>/_staging/...           one-run scratch folders of the upserts
     <root>/_ledger/applied        which (drop, step) pairs are fully applied
 
-Fact tables (and the scored results) are partitioned by a hidden bucket of race_id:
-a weekly drop brings a few races, so it rewrites a few buckets, and rows of a race
-never move between buckets. Presentation tables are partitioned by race_year so a
+Fact tables (and the scored results) are partitioned by a hidden bucket of race_id,
+``race_id DIV races_per_bucket``: race ids follow the calendar, so a weekly drop's new
+races fall into the newest bucket or two, a correction rewrites the bucket of the race
+it corrects, and rows of a race never move between buckets. Choose
+``races_per_bucket`` so a lap-times bucket is a few hundred MB. Presentation tables are partitioned by race_year so a
 season can be recomputed and replaced on its own.
 """
 
@@ -26,15 +28,15 @@ from paddock.operators.tables import read_table, shared_folder
 from paddock.operators.upsert import TableLayout
 
 BUCKET_COL = "_bucket"
-DEFAULT_BUCKETS = 16
+DEFAULT_RACES_PER_BUCKET = 128
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Paths and layouts of one warehouse. ``buckets`` sets fact-table bucketing."""
+    """Paths and layouts of one warehouse. ``races_per_bucket`` sets fact-table bucketing."""
 
     root: str
-    buckets: int = DEFAULT_BUCKETS
+    races_per_bucket: int = DEFAULT_RACES_PER_BUCKET
     data_source: str = ""
 
     def path(self, layer: str, table: str) -> str:
@@ -49,13 +51,13 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/_ledger/applied"
 
     def _bucketed(self, layer: str, table: str, schema: str) -> TableLayout:
-        n = self.buckets
+        n = self.races_per_bucket
         return TableLayout(
             path=self.path(layer, table),
             schema=schema,
             partition_col=BUCKET_COL,
             hidden=True,
-            partition_expr=lambda df: race_bucket(df["race_id"], n),
+            partition_expr=lambda df: race_bucket("race_id", n),
         )
 
     def layout(self, table: str) -> TableLayout:
@@ -104,14 +106,16 @@ class Warehouse:
         return read_table(spark, self.path("presentation", table), PRESENTATION_DDL[table])
 
 
-def warehouse_for(spark: SparkSession, feeds_dir: str, buckets: int = DEFAULT_BUCKETS, tag: str = "") -> Warehouse:
+def warehouse_for(
+    spark: SparkSession, feeds_dir: str, races_per_bucket: int = DEFAULT_RACES_PER_BUCKET, tag: str = ""
+) -> Warehouse:
     """The session's warehouse built from the feed tables in ``feeds_dir``.
 
     Its root is under the shared folder and named by the input folder, so every job of
     one session that reads the same feeds shares (and resumes) one warehouse.
     """
     key = hashlib.sha1(os.path.abspath(feeds_dir).encode()).hexdigest()[:16]
-    return Warehouse(root=f"{shared_folder(spark)}/paddock/{key}{tag}", buckets=buckets)
+    return Warehouse(root=f"{shared_folder(spark)}/paddock/{key}{tag}", races_per_bucket=races_per_bucket)
 
 
 def row_count(spark: SparkSession, name: str, df: DataFrame | None) -> DataFrame:
