@@ -206,15 +206,20 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
 
 
 def lap_position_gains(lap_times: DataFrame) -> DataFrame:
-    """Places gained lap over lap, summed per race (0 for a race without gains)."""
+    """Places gained lap over lap, summed per race (0 for a race without gains).
+
+    The previous lap comes from ``lag`` within the driver's race (a window the race
+    length bounds); it counts only when it is exactly lap - 1.
+    """
     laps = lap_times.where(
         F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("lap").isNotNull() & F.col("position").isNotNull()
     ).select("race_id", "driver_id", "lap", "position")
-    prev = laps.select(
-        "race_id", "driver_id", (F.col("lap") + 1).alias("lap"), F.col("position").alias("_prev")
-    )
-    gains = laps.join(prev, ["race_id", "driver_id", "lap"]).select(
-        "race_id", F.greatest(F.col("_prev") - F.col("position"), F.lit(0)).alias("_gain")
+    by_lap = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    gains = (
+        laps.withColumn("_prev_lap", F.lag("lap").over(by_lap))
+        .withColumn("_prev", F.lag("position").over(by_lap))
+        .where(F.col("_prev_lap") == F.col("lap") - 1)
+        .select("race_id", F.greatest(F.col("_prev") - F.col("position"), F.lit(0)).alias("_gain"))
     )
     races = lap_times.where(F.col("race_id").isNotNull()).select("race_id").distinct()
     per_race = gains.groupBy("race_id").agg(F.sum("_gain").alias("_g"))

@@ -44,13 +44,17 @@ def _fractional(points: Column) -> Column:
 def feed_quality(feeds: dict[str, DataFrame]) -> DataFrame:
     """One row per (feed, drop): rows, exact repeats, NULL keys, repeated keys, unknown refs, half points.
 
-    ``feeds`` maps feed names (e.g. "result_feed") to their rows with ``file_date``.
+    ``feeds`` maps feed names (e.g. "result_feed") to their rows with ``file_date``. Each
+    feed is read once: its distinct rows are counted with their multiplicity (a partially
+    aggregated groupBy, so heavy repeats collapse map-side), and every figure is derived
+    from that smaller table.
     """
     reports = []
     for spec in ALL_FEEDS:
         df = feeds[spec.feed]
         keys = list(spec.key)
-        checked = df
+        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        checked = distinct
         unknown = F.lit(False)
         for col, target in REFERENCES.items():
             if col in df.columns and target is not spec:
@@ -59,32 +63,32 @@ def feed_quality(feeds: dict[str, DataFrame]) -> DataFrame:
                 unknown = unknown | (F.col(col).isNotNull() & F.col(flag).isNull())
         full_key = all_not_null(keys)
         fractional = _fractional(F.col("points")) if spec is RESULTS else F.lit(False)
+
+        def rows_where(cond):
+            return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+
         stats = checked.groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(any_null(keys)).alias("null_keys"),
-            F.count_if(full_key).alias("_full_key_rows"),
-            F.count_if(unknown).alias("unknown_refs"),
-            F.count_if(fractional).alias("fractional_points"),
+            F.sum("_n").cast("bigint").alias("row_count"),
+            F.count(F.lit(1)).alias("_distinct_rows"),
+            rows_where(any_null(keys)).alias("null_keys"),
+            rows_where(full_key).alias("_full_key_rows"),
+            rows_where(unknown).alias("unknown_refs"),
+            rows_where(fractional).alias("fractional_points"),
         )
-        distinct_rows = df.distinct().groupBy("file_date").agg(F.count(F.lit(1)).alias("_distinct_rows"))
         distinct_keys = (
-            df.where(full_key).select("file_date", *keys).distinct().groupBy("file_date").agg(
+            distinct.where(full_key).select("file_date", *keys).distinct().groupBy("file_date").agg(
                 F.count(F.lit(1)).alias("_distinct_keys")
             )
         )
-        report = (
-            stats.join(distinct_rows, "file_date", "left")
-            .join(distinct_keys, "file_date", "left")
-            .select(
-                F.lit(spec.feed).alias("feed"),
-                "file_date",
-                "row_count",
-                (F.col("row_count") - F.col("_distinct_rows")).alias("exact_repeats"),
-                "null_keys",
-                (F.col("_full_key_rows") - F.coalesce(F.col("_distinct_keys"), F.lit(0))).alias("repeated_keys"),
-                "unknown_refs",
-                "fractional_points",
-            )
+        report = stats.join(distinct_keys, "file_date", "left").select(
+            F.lit(spec.feed).alias("feed"),
+            "file_date",
+            "row_count",
+            (F.col("row_count") - F.col("_distinct_rows")).alias("exact_repeats"),
+            "null_keys",
+            (F.col("_full_key_rows") - F.coalesce(F.col("_distinct_keys"), F.lit(0))).alias("repeated_keys"),
+            "unknown_refs",
+            "fractional_points",
         )
         reports.append(report)
     return reduce(DataFrame.unionByName, reports)

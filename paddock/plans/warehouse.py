@@ -22,9 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.feeds import PRESENTATION_DDL, PROCESSED_DDL, UPSERT, BY_TABLE
+from paddock import __version__
+from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, PROCESSED_DDL, UPSERT
 from paddock.functions.expressions import race_bucket
-from paddock.operators.tables import read_table, shared_folder
+from paddock.operators.tables import file_signature, read_table, shared_root
 from paddock.operators.upsert import TableLayout
 
 BUCKET_COL = "_bucket"
@@ -109,13 +110,23 @@ class Warehouse:
 def warehouse_for(
     spark: SparkSession, feeds_dir: str, races_per_bucket: int = DEFAULT_RACES_PER_BUCKET, tag: str = ""
 ) -> Warehouse:
-    """The session's warehouse built from the feed tables in ``feeds_dir``.
+    """The warehouse built from the feed tables in ``feeds_dir``, under the shared folder.
 
-    Its root is under the shared folder and named by the input folder, so every job of
-    one session that reads the same feeds shares (and resumes) one warehouse.
+    Its name is a fingerprint of the inputs (paths, sizes and modification times of the
+    feed tables), the library version and the bucketing. Every job and every later session
+    reading the same feeds finds the same warehouse and resumes it from its ledger; changed
+    inputs get a warehouse of their own.
     """
-    key = hashlib.sha1(os.path.abspath(feeds_dir).encode()).hexdigest()[:16]
-    return Warehouse(root=f"{shared_folder(spark)}/paddock/{key}{tag}", races_per_bucket=races_per_bucket)
+    base = shared_root(spark)
+    key = hashlib.sha1(_fingerprint(spark, feeds_dir, races_per_bucket).encode()).hexdigest()[:16]
+    return Warehouse(root=f"{base.rstrip('/')}/paddock/{key}{tag}", races_per_bucket=races_per_bucket)
+
+
+def _fingerprint(spark: SparkSession, feeds_dir: str, races_per_bucket: int) -> str:
+    parts = [os.path.abspath(feeds_dir) if "://" not in feeds_dir else feeds_dir, __version__, str(races_per_bucket)]
+    for spec in ALL_FEEDS:
+        parts.append(file_signature(spark, f"{feeds_dir.rstrip('/')}/{spec.feed}.parquet"))
+    return "|".join(parts)
 
 
 def row_count(spark: SparkSession, name: str, df: DataFrame | None) -> DataFrame:

@@ -35,6 +35,7 @@ def data_dir(name: str) -> str:
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paddock-test-ckpt-"))
         .appName("paddock-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -43,8 +44,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-test-ckpt-"))
     yield session
 
 
