@@ -308,6 +308,17 @@ def season_champions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.season_champions(_presentation(spark, feeds_dir, "driver_standings"))
 
 
+def constructor_champions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The leading rows of each season's final team standings, ties included."""
+    return analytics.constructor_champions(_presentation(spark, feeds_dir, "constructor_standings"))
+
+
+def drop_load_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows of each processed table by the drop that last wrote them, after every drop."""
+    wh = warehouse(spark, feeds_dir)
+    return analytics.drop_load_summary({s.table: wh.processed(spark, s.table) for s in ALL_FEEDS})
+
+
 def driver_career_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Career figures of every driver with race results."""
     return analytics.driver_career_summary(
@@ -454,13 +465,8 @@ def feed_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def quarantine_unmatched_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Results rows that fail a check, with the first reason, written beside the processed results."""
-    source = FeedTables(spark, feeds_dir)
-    by = {s.feed: source.feed(s) for s in ALL_FEEDS}
-    rows = quality.quarantine_results(
-        by["result_feed"], by["race_feed"], by["circuit_feed"], by["driver_feed"], by["constructor_feed"]
-    )
-    path = warehouse_for(spark, feeds_dir).path("processed", "results_quarantine")
-    overwrite_partitions(rows, path, "file_date")
+    """Results rows that fail a check, with the first reason: the side output the results
+    load writes beside the processed results, one partition per drop."""
+    wh = warehouse(spark, feeds_dir)
     ddl = RESULTS.schema + ", file_date STRING, reason STRING"
-    return read_table(spark, path, ddl).select(*rows.columns)
+    return read_table(spark, wh.path("processed", "results_quarantine"), ddl)

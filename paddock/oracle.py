@@ -26,6 +26,8 @@ ORACLE_SQL = {
     "top_teams_by_year": reports.TOP_TEAMS_BY_YEAR_SQL,
     "race_winners": analytics.RACE_WINNERS_SQL,
     "season_champions": analytics.SEASON_CHAMPIONS_SQL,
+    "constructor_champions": analytics.CONSTRUCTOR_CHAMPIONS_SQL,
+    "drop_load_summary": analytics.DROP_LOAD_SUMMARY_SQL,
     "driver_career_summary": analytics.DRIVER_CAREER_SUMMARY_SQL,
     "points_progression": analytics.POINTS_PROGRESSION_SQL,
     "grid_vs_finish": analytics.GRID_VS_FINISH_SQL,

@@ -33,6 +33,29 @@ def season_champions(driver_standings: DataFrame) -> DataFrame:
     )
 
 
+def constructor_champions(constructor_standings: DataFrame) -> DataFrame:
+    """The rank-1 rows of each season's team standings, ties included."""
+    return constructor_standings.where(F.col("rank") == 1).select("race_year", "team", "total_points", "wins")
+
+
+def drop_load_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each processed table by the drop that last wrote them.
+
+    Snapshot tables hold only the latest drop; fact tables show how many rows each drop
+    still owns after later drops corrected some of its keys.
+    """
+    parts = [
+        df.groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "file_date", "row_count"
+        )
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def driver_career_summary(race_results: DataFrame, drivers: DataFrame) -> DataFrame:
     """Starts, wins, podiums, points and first/last season per driver id, named from the drivers table."""
     career = race_results.groupBy("driver_id").agg(
@@ -291,6 +314,22 @@ def _with(body: str) -> str:
     return "WITH " + FINAL_WAREHOUSE_CTE + "," + PROCESSED_FACTS_CTE + ",\nseasons AS (SELECT DISTINCT race_id, race_year, circuit_id FROM races)\n" + body
 
 
+CONSTRUCTOR_CHAMPIONS_SQL = _with(
+    "SELECT race_year, team, total_points, wins FROM constructor_standings WHERE rank = 1"
+)
+DROP_LOAD_SUMMARY_SQL = _with("""
+SELECT 'circuits' AS table_name, file_date, CAST(count(*) AS BIGINT) AS row_count FROM circuit_feed
+  WHERE file_date = (SELECT max(file_date) FROM circuit_feed) GROUP BY file_date
+UNION ALL SELECT 'races', file_date, count(*) FROM race_feed WHERE file_date = (SELECT max(file_date) FROM race_feed)
+  GROUP BY file_date
+UNION ALL SELECT 'constructors', file_date, count(*) FROM constructor_feed
+  WHERE file_date = (SELECT max(file_date) FROM constructor_feed) GROUP BY file_date
+UNION ALL SELECT 'drivers', file_date, count(*) FROM driver_feed WHERE file_date = (SELECT max(file_date) FROM driver_feed)
+  GROUP BY file_date
+UNION ALL SELECT 'results', file_date, count(*) FROM results GROUP BY file_date
+UNION ALL SELECT 'pit_stops', file_date, count(*) FROM pit_stops GROUP BY file_date
+UNION ALL SELECT 'lap_times', file_date, count(*) FROM lap_times GROUP BY file_date
+UNION ALL SELECT 'qualifying', file_date, count(*) FROM qualifying GROUP BY file_date""")
 RACE_WINNERS_SQL = _with(
     "SELECT race_id, driver_id, race_year, race_name, race_date, driver_name, team FROM race_results WHERE position = 1"
 )

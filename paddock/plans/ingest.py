@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock.feeds import ALL_FEEDS, DRIVERS, PROCESSED_DDL, RACES, RESULTS, SNAPSHOT, FeedSpec
 from paddock.functions.expressions import full_name, start_timestamp, whole_number
 from paddock.operators.conform import add_audit_columns, first_per_key
-from paddock.operators.tables import path_exists, write_snapshot
+from paddock.operators.tables import overwrite_partitions, path_exists, write_snapshot
 from paddock.operators.upsert import merge_all_columns
 from paddock.plans.warehouse import Warehouse, row_count
 
@@ -71,6 +71,23 @@ def ingest_feed(
     return merge_all_columns(spark, rows, wh.layout(spec.table), spec.processed_key, wh.staging)
 
 
+def quarantine_drop(spark: SparkSession, wh: Warehouse, source, file_date: str) -> None:
+    """Side output of loading results: the drop's rows that fail a check, with the first reason.
+
+    Written beside the processed results, one partition per drop, so a replayed drop
+    replaces its own partition. References are looked up in the same drop's feeds.
+    """
+    from paddock.feeds import CIRCUITS, CONSTRUCTORS
+    from paddock.plans.quality import quarantine_results
+
+    def rows(spec):
+        df = source.read(spec, file_date)
+        return df if df is not None else source.spark.createDataFrame([], spec.schema + ", file_date STRING")
+
+    bad = quarantine_results(rows(RESULTS), rows(RACES), rows(CIRCUITS), rows(DRIVERS), rows(CONSTRUCTORS))
+    overwrite_partitions(bad, wh.path("processed", "results_quarantine"), "file_date")
+
+
 def ingest_batch(spark: SparkSession, wh: Warehouse, source, file_date: str, load_time: datetime | None = None) -> DataFrame:
     """Load all eight feeds of one drop in one session; any failing load fails the run.
 

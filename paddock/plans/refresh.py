@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paddock.feeds import ALL_FEEDS
 from paddock.feeds import RESULTS
 from paddock.operators.tables import create_layer, list_dirs, list_files, path_exists, table_exists, touch
-from paddock.plans.ingest import ingest_feed, processed_counts
+from paddock.plans.ingest import ingest_feed, processed_counts, quarantine_drop
 from paddock.plans.marts import refresh_calculated, refresh_race_results, refresh_standings
 from paddock.plans.warehouse import Warehouse, row_count
 
@@ -48,6 +48,8 @@ def run_step(spark: SparkSession, wh: Warehouse, source, file_date: str, step: s
     if step.startswith("ingest_"):
         spec = next(s for s in ALL_FEEDS if f"ingest_{s.table}" == step)
         ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time)
+        if spec is RESULTS and source.has(RESULTS, file_date):
+            quarantine_drop(spark, wh, source, file_date)
     elif not source.has(RESULTS, file_date):
         return  # the drop wrote no results rows, so no mart row changes
     elif step == "race_results":
