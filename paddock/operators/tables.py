@@ -157,7 +157,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions present in ``df``; create the table when missing.
 
     The overwrite mode is set on this write, not on the session, so other writes keep static semantics.
+    A missing table is created with a plain write, which leaves the commit marker that
+    ``table_exists`` looks for (a dynamic overwrite commits partition folders only).
     """
+    if not table_exists(df.sparkSession, path):
+        write_snapshot(df, path, partition_by)
+        return
     (
         clustered(df, partition_by)
         .write.mode("overwrite")

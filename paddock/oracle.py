@@ -10,6 +10,9 @@ from paddock.plans import analytics, ingest, marts, quality, reports
 ORACLE_SQL = {
     "dedupe_results": ingest.DEDUPE_RESULTS_SQL,
     "overwrite_partitions": ingest.RESULTS_BY_RACE_SQL,
+    "ingest_batch": analytics.INGEST_BATCH_SQL,
+    "refresh_warehouse": analytics.REFRESH_WAREHOUSE_SQL,
+    "replay_latest_drop": analytics.REPLAY_LATEST_DROP_SQL,
     "driver_standings": marts.DRIVER_STANDINGS_SQL,
     "constructor_standings": marts.CONSTRUCTOR_STANDINGS_SQL,
     "affected_seasons": marts.AFFECTED_SEASONS_SQL,

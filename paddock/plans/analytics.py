@@ -330,6 +330,52 @@ UNION ALL SELECT 'results', file_date, count(*) FROM results GROUP BY file_date
 UNION ALL SELECT 'pit_stops', file_date, count(*) FROM pit_stops GROUP BY file_date
 UNION ALL SELECT 'lap_times', file_date, count(*) FROM lap_times GROUP BY file_date
 UNION ALL SELECT 'qualifying', file_date, count(*) FROM qualifying GROUP BY file_date""")
+_TABLE_COUNTS = """
+SELECT 'circuits' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM circuit_feed
+  WHERE file_date = (SELECT max(file_date) FROM circuit_feed)
+UNION ALL SELECT 'races', count(*) FROM race_feed WHERE file_date = (SELECT max(file_date) FROM race_feed)
+UNION ALL SELECT 'constructors', count(*) FROM constructor_feed
+  WHERE file_date = (SELECT max(file_date) FROM constructor_feed)
+UNION ALL SELECT 'drivers', count(*) FROM driver_feed WHERE file_date = (SELECT max(file_date) FROM driver_feed)
+UNION ALL SELECT 'results', count(*) FROM results
+UNION ALL SELECT 'pit_stops', count(*) FROM pit_stops
+UNION ALL SELECT 'lap_times', count(*) FROM lap_times
+UNION ALL SELECT 'qualifying', count(*) FROM qualifying"""
+INGEST_BATCH_SQL = _with(_TABLE_COUNTS)
+REFRESH_WAREHOUSE_SQL = _with(
+    _TABLE_COUNTS
+    + """
+UNION ALL SELECT 'race_results', count(*) FROM race_results
+UNION ALL SELECT 'driver_standings', count(*) FROM driver_standings
+UNION ALL SELECT 'constructor_standings', count(*) FROM constructor_standings
+UNION ALL SELECT 'calculated_race_results', count(*) FROM calculated_race_results"""
+)
+REPLAY_LATEST_DROP_SQL = _with(
+    """, latest AS (
+  SELECT max(file_date) AS d FROM (
+    SELECT file_date FROM circuit_feed UNION ALL SELECT file_date FROM race_feed
+    UNION ALL SELECT file_date FROM constructor_feed UNION ALL SELECT file_date FROM driver_feed
+    UNION ALL SELECT file_date FROM result_feed UNION ALL SELECT file_date FROM pit_stop_feed
+    UNION ALL SELECT file_date FROM lap_time_feed UNION ALL SELECT file_date FROM qualifying_feed)),
+counts AS ("""
+    + _TABLE_COUNTS
+    + """
+  UNION ALL SELECT 'race_results', count(*) FROM race_results
+  UNION ALL SELECT 'driver_standings', count(*) FROM driver_standings
+  UNION ALL SELECT 'constructor_standings', count(*) FROM constructor_standings
+  UNION ALL SELECT 'calculated_race_results', count(*) FROM calculated_race_results),
+again AS (
+  SELECT 'results' AS t, count(*) AS n FROM res_drop
+    WHERE (result_id IS NULL OR race_id IS NULL) AND file_date = (SELECT d FROM latest)
+  UNION ALL SELECT 'pit_stops', count(*) FROM pit_stops_drop
+    WHERE (race_id IS NULL OR driver_id IS NULL OR stop IS NULL) AND file_date = (SELECT d FROM latest)
+  UNION ALL SELECT 'lap_times', count(*) FROM lap_times_drop
+    WHERE (race_id IS NULL OR driver_id IS NULL OR lap IS NULL) AND file_date = (SELECT d FROM latest)
+  UNION ALL SELECT 'qualifying', count(*) FROM qualifying_drop
+    WHERE (qualify_id IS NULL OR race_id IS NULL) AND file_date = (SELECT d FROM latest))
+SELECT c.table_name, CAST(c.row_count + coalesce(a.n, 0) AS BIGINT) AS row_count, CAST(0 AS BIGINT) AS changed_rows
+FROM counts c LEFT JOIN again a ON a.t = c.table_name"""
+)
 RACE_WINNERS_SQL = _with(
     "SELECT race_id, driver_id, race_year, race_name, race_date, driver_name, team FROM race_results WHERE position = 1"
 )
