@@ -465,8 +465,18 @@ def feed_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def quarantine_unmatched_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Results rows that fail a check, with the first reason: the side output the results
-    load writes beside the processed results, one partition per drop."""
-    wh = warehouse(spark, feeds_dir)
+    """Results rows that fail a check, with the first reason, beside the processed results.
+
+    Each results load writes its drop's partition of this table; here every drop is
+    checked in one pass over the feeds and written the same way, so the table is whole
+    even when a drop was rejected and stopped the loads.
+    """
+    source = FeedTables(spark, feeds_dir)
+    by = {s.feed: source.feed(s) for s in ALL_FEEDS}
+    rows = quality.quarantine_results(
+        by["result_feed"], by["race_feed"], by["circuit_feed"], by["driver_feed"], by["constructor_feed"]
+    )
+    path = warehouse_for(spark, feeds_dir).path("processed", "results_quarantine")
+    overwrite_partitions(rows, path, "file_date")
     ddl = RESULTS.schema + ", file_date STRING, reason STRING"
-    return read_table(spark, wh.path("processed", "results_quarantine"), ddl)
+    return read_table(spark, path, ddl)

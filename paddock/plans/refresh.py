@@ -47,9 +47,9 @@ def _record(spark: SparkSession, wh: Warehouse, file_date: str, step: str) -> No
 def run_step(spark: SparkSession, wh: Warehouse, source, file_date: str, step: str, load_time: datetime) -> None:
     if step.startswith("ingest_"):
         spec = next(s for s in ALL_FEEDS if f"ingest_{s.table}" == step)
-        ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time)
         if spec is RESULTS and source.has(RESULTS, file_date):
-            quarantine_drop(spark, wh, source, file_date)
+            quarantine_drop(spark, wh, source, file_date)  # before the load, so a rejected drop has one too
+        ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time)
     elif not source.has(RESULTS, file_date):
         return  # the drop wrote no results rows, so no mart row changes
     elif step == "race_results":
