@@ -40,7 +40,7 @@ class FeedSpec:
 
     @property
     def columns(self) -> list[str]:
-        return [c.strip().split(" ")[0] for c in _split_ddl(self.schema)]
+        return [c.strip().split(" ")[0] for c in split_ddl(self.schema)]
 
     def processed_name(self, column: str) -> str:
         return self.renames.get(column, snake_case(column))
@@ -54,7 +54,7 @@ class FeedSpec:
         return [self.processed_name(c) for c in self.columns if c not in self.dropped]
 
 
-def _split_ddl(ddl: str) -> list[str]:
+def split_ddl(ddl: str) -> list[str]:
     """Split a DDL column list on top-level commas (struct fields keep theirs)."""
     parts, depth, cur = [], 0, []
     for ch in ddl:

@@ -128,9 +128,9 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType, hidden:
 
 
 def _top_level(ddl: str) -> list[str]:
-    from paddock.feeds import _split_ddl
+    from paddock.feeds import split_ddl  # feeds imports nothing from here; deferred to keep layers apart
 
-    return _split_ddl(ddl)
+    return split_ddl(ddl)
 
 
 # ---------------------------------------------------------------- writes

@@ -127,7 +127,7 @@ def _sorted(values) -> list:
     return sorted(values, key=lambda v: (v is None, v))
 
 
-def _partition_filter(column: str, values: list):
+def partition_filter(column: str, values: list):
     non_null = [v for v in values if v is not None]
     cond = F.col(column).isin(non_null) if non_null else F.lit(False)
     if any(v is None for v in values):
@@ -135,8 +135,6 @@ def _partition_filter(column: str, values: list):
     return cond
 
 
-partition_filter = _partition_filter
-
 
 def _write_back(
     spark: SparkSession, layout: TableLayout, combined: DataFrame, src_parts: list, touched: list, staging_root: str
@@ -155,7 +153,7 @@ def _write_back(
             staged = spark.read.schema(combined.schema).parquet(stage).select(*combined.columns)
             written = set(_distinct_values(staged, layout.partition_col))
             if any(v not in written for v in emptied_possible):
-                keep = layout.read_with_partition(spark).where(~_partition_filter(layout.partition_col, touched))
+                keep = layout.read_with_partition(spark).where(~partition_filter(layout.partition_col, touched))
                 full = new_scratch_path(spark, staging_root)
                 try:
                     write_snapshot(keep.unionByName(staged), full, layout.partition_col)
@@ -198,7 +196,7 @@ def merge_all_columns(
             write_snapshot(src, layout.path, layout.partition_col)
             return _sorted(src_parts)
         touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))
-        tgt = layout.read_with_partition(spark).where(_partition_filter(layout.partition_col, touched))
+        tgt = layout.read_with_partition(spark).where(partition_filter(layout.partition_col, touched))
         kept_null = tgt.where(any_null(keys))
         src_keys = src.select(*keys).where(all_not_null(keys))
         kept = tgt.where(all_not_null(keys)).join(src_keys, list(keys), "left_anti")
@@ -237,7 +235,7 @@ def merge_selected_columns(
         if not src_parts:
             return []
         touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))
-        tgt = layout.read_with_partition(spark).where(_partition_filter(layout.partition_col, touched))
+        tgt = layout.read_with_partition(spark).where(partition_filter(layout.partition_col, touched))
         s = src.withColumn("_in_s", F.lit(True)).alias("s")
         t = tgt.withColumn("_in_t", F.lit(True)).alias("t")
         cond = None
@@ -264,6 +262,6 @@ def merge_selected_columns(
 
 
 def _cols(ddl: str) -> list[str]:
-    from paddock.feeds import _split_ddl
+    from paddock.feeds import split_ddl
 
-    return _split_ddl(ddl)
+    return split_ddl(ddl)

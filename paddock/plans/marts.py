@@ -17,7 +17,7 @@ from paddock.feeds import PRESENTATION_DDL
 from paddock.functions.expressions import load_time_literal, position_score
 from paddock.operators.ordered import rank_within
 from paddock.operators.tables import create_typed_table, overwrite_partitions
-from paddock.operators.upsert import _partition_filter, merge_all_columns, merge_selected_columns
+from paddock.operators.upsert import partition_filter, merge_all_columns, merge_selected_columns
 from paddock.plans.warehouse import Warehouse
 
 
@@ -161,7 +161,7 @@ def refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str, table:
     seasons = seasons_written(spark, wh, file_date)
     if not seasons:
         return []
-    rr = wh.presentation(spark, "race_results").where(_partition_filter("race_year", seasons))
+    rr = wh.presentation(spark, "race_results").where(partition_filter("race_year", seasons))
     build = driver_standings if table == "driver_standings" else constructor_standings
     standings = build(rr).select(*_columns(table))
     path = wh.path("presentation", table)

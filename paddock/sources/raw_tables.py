@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.feeds import ALL_FEEDS, FeedSpec, _split_ddl
+from paddock.feeds import ALL_FEEDS, FeedSpec, split_ddl
 from paddock.operators.tables import create_layer
 
 
@@ -26,9 +26,9 @@ def _reader_schema(spec: FeedSpec) -> tuple[str, list[tuple[str, str]]]:
     """Schema the file reader uses, and (column, raw type) pairs needing a conversion."""
     if not spec.raw_schema:
         return spec.schema, []
-    feed_types = {c.split(" ", 1)[0]: c.split(" ", 1)[1] for c in _split_ddl(spec.schema)}
+    feed_types = {c.split(" ", 1)[0]: c.split(" ", 1)[1] for c in split_ddl(spec.schema)}
     cols, converted = [], []
-    for col in _split_ddl(spec.raw_schema):
+    for col in split_ddl(spec.raw_schema):
         name, raw_type = col.split(" ", 1)
         # JSON binds by name, so text-typed reads convert cleanly in a view; CSV parses DATE itself.
         if spec.landing_format == "json" and raw_type != feed_types[name]:
@@ -61,7 +61,7 @@ def register_raw_table(spark: SparkSession, database: str, spec: FeedSpec, landi
     _drop(spark, database, f"{spec.table}_files")
     spark.sql(f"CREATE TABLE {files} ({schema}) USING {spec.landing_format} OPTIONS ({options})")
     select = []
-    for col in _split_ddl(spec.raw_schema):
+    for col in split_ddl(spec.raw_schema):
         c, raw_type = col.split(" ", 1)
         if (c, raw_type) in converted:
             select.append(f"try_cast(`{c}` AS {raw_type}) AS `{c}`")
