@@ -31,6 +31,12 @@ from paddock.plans.warehouse import Warehouse, row_count
 MART_STEPS = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 STEPS = tuple(f"ingest_{s.table}" for s in ALL_FEEDS) + MART_STEPS
 PRESENTATION_TABLES = MART_STEPS
+DROP_APPLIED = "_APPLIED"  # ledger marker of a drop whose every step is applied
+
+
+def applied_drops(spark: SparkSession, wh: Warehouse) -> list[str]:
+    """Drops fully applied, ascending."""
+    return sorted(d for d, step in applied_steps(spark, wh) if step == DROP_APPLIED)
 
 
 def applied_steps(spark: SparkSession, wh: Warehouse) -> set[tuple[str, str]]:
@@ -112,6 +118,8 @@ def apply_drop(
                     on_step(file_date, step)
         if errors:
             raise errors[0]
+    if all((file_date, s) in done for s in steps):
+        _record(spark, wh, file_date, DROP_APPLIED)
 
 
 def refresh_warehouse(
@@ -126,7 +134,7 @@ def refresh_warehouse(
 
     Returns one row per stored table with its final row count.
     """
-    for layer in ("processed", "presentation"):
+    for layer in ("raw", "processed", "presentation"):
         create_layer(spark, f"{layer}_{_tag(wh)}", f"{wh.root.rstrip('/')}/{layer}")
     done = applied_steps(spark, wh)
     for file_date in source.drops():
