@@ -16,4 +16,4 @@ Layout:
 - ``paddock.entrypoints`` one function per named query, taking (spark, feeds_dir)
 """
 
-__version__ = "0.3.1"
+__version__ = "0.3.2"
