@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, decontamination, line_runs, quality, simhash
+from paddock.llm import bpe, decontamination, line_runs, packing, quality, repeated_bytes, repeated_passages, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +46,21 @@ def line_run_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item and its edit distance."""
     return decontamination.find_passages(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def repeated_passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document has and loses to passages seen earlier, and a digest of the rest."""
+    kept = repeated_passages.without_repeated_passages(_documents(spark, tables_dir), length=20)
+    digest = F.sha2(F.col("kept_text").cast("binary"), 256)
+    return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def repeated_byte_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes and runs each document loses as copies (every copy goes), and a digest of the rest."""
+    kept = repeated_bytes.without_repeated_bytes(_documents(spark, tables_dir), length=200, keep_first=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def packed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed training rows of 2,048 tokens."""
+    return packing.pack_documents(_documents(spark, tables_dir), packing.load_ranks(), row_tokens=2048)
