@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import bpe, decontamination, line_runs, quality, simhash
-from paddock.operators.tables import new_scratch_path, shared_folder
+from paddock.llm.storage import stored
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -59,7 +59,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for _, stage in STAGES:
-        path = new_scratch_path(spark, shared_folder(spark))
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, tables_dir))
     return docs

@@ -26,10 +26,10 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.storage import stored
 from paddock.llm.windows import LONGEST_RUN, mixed, rolling, runs, spread
-from paddock.operators.tables import shared_folder
 
-PHRASE = 64
+PHRASE = 32
 BYTES_AT_ONCE = 1 << 20
 GROUP_BYTES = 16 << 20  # of text that one group may hold in a task's memory
 SPAN = "id {0}, low bigint, high bigint"
@@ -242,20 +242,18 @@ def without_repeated_bytes(
     runs. NULL and empty texts have no bytes; rows with a NULL id lose none; rows that
     repeat an id share what is removed. Other columns are not read.
     """
-    shared_folder(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     keys = source.where("id IS NOT NULL").mapInArrow(_window_keys(length), f"key bigint, id {kind}, start bigint, n int, periodic boolean")
-    keys = keys.checkpoint()
+    keys = stored(keys)
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max("periodic").alias("periodic"))
     shared = shared.where("members > 1 OR periodic").select("key")
     looked_at = keys.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
     cuts = source.join(looked_at, "id").select("id", "text", "runs")
     cuts = cuts.mapInArrow(_cut_texts(length, keep_first), f"key bigint, id {kind}, start bigint, n int, cut binary")
     cuts = cuts.repartition("key").sortWithinPartitions("key", "id", "start")
-    matches = cuts.mapInArrow(
-        _match_groups(length, keep_first, GROUP_BYTES), f"{SPAN.format(kind)}, key bigint, cut binary"
-    ).checkpoint()
+    matches = cuts.mapInArrow(_match_groups(length, keep_first, GROUP_BYTES), f"{SPAN.format(kind)}, key bigint, cut binary")
+    matches = stored(matches)
     spans = matches.where("cut IS NULL").select("id", "low", "high")
     spans = spans.union(_split_again(matches.where("cut IS NOT NULL"), length, keep_first))
     spans = spans.groupBy("id").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))

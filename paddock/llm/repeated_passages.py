@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.storage import stored
 from paddock.llm.windows import mixed, rolling, runs, spread
-from paddock.operators.tables import shared_folder
 
 PHRASE = 8
 GROUP_ROWS = 200_000  # runs of windows that one group may hold in a task's memory
@@ -157,13 +157,14 @@ def _later_windows(large: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, low, high): spans of words, end excluded, that are repeats of earlier ones; spans may overlap."""
-    shared_folder(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     found = source.where("id IS NOT NULL").mapInArrow(_window_runs(length), RUN.format(kind))
     found = found.repartition("key").sortWithinPartitions("key", "id", "start")
     spans = found.mapInArrow(
-        _repeats(length, GROUP_ROWS), f"id {kind}, low bigint, high bigint, key bigint, windows binary").checkpoint()
+        _repeats(length, GROUP_ROWS), f"id {kind}, low bigint, high bigint, key bigint, windows binary"
+    )
+    spans = stored(spans)
     settled = spans.where("windows IS NULL").select("id", "low", "high")
     return settled.union(_later_windows(spans.where("windows IS NOT NULL"), length))
 
