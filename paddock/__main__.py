@@ -2,8 +2,8 @@
 
     refresh  --warehouse ROOT (--feeds DIR | --landing ROOT) [--races-per-bucket N]
              apply every drop not yet applied, in date order, and print the table counts
-    report   NAME --feeds DIR [--output PATH]
-             run one named job or report over the feed tables; show it or write it as Parquet
+    report   NAME --feeds DIR --output PATH
+             run one named job or report over the feed tables and write it as Parquet
     stream   FEED --landing ROOT --warehouse ROOT --checkpoint DIR
              upsert the fact files that arrived since the last run (results, pit_stops, ...)
 
@@ -18,8 +18,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from paddock import entrypoints
 from paddock.feeds import BY_TABLE, UPSERT
+from paddock.jobs import JOBS
 from paddock.plans.refresh import refresh_warehouse
 from paddock.plans.warehouse import DEFAULT_RACES_PER_BUCKET, Warehouse
 from paddock.sources.drops import FeedTables, LandingFolders
@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     q = sub.add_parser("report", help="run one named job or report")
     q.add_argument("name")
     q.add_argument("--feeds", required=True)
-    q.add_argument("--output")
+    q.add_argument("--output", required=True)
     s = sub.add_parser("stream", help="upsert newly arrived fact files")
     s.add_argument("feed", choices=sorted(t for t, spec in BY_TABLE.items() if spec.load == UPSERT))
     s.add_argument("--landing", required=True)
@@ -57,15 +57,10 @@ def main(argv: list[str] | None = None) -> int:
         source = FeedTables(spark, args.feeds) if args.feeds else LandingFolders(spark, args.landing)
         refresh_warehouse(spark, wh, source).show(truncate=False)
     elif args.command == "report":
-        job = getattr(entrypoints, args.name, None)
-        if job is None or args.name.startswith("_") or not callable(job):
+        if args.name not in JOBS:
             print(f"unknown job: {args.name}", file=sys.stderr)
             return 2
-        df = job(spark, args.feeds)
-        if args.output:
-            df.write.mode("overwrite").parquet(args.output)
-        else:
-            df.show(50, truncate=False)
+        JOBS[args.name](spark, args.feeds).write.mode("overwrite").parquet(args.output)
     else:
         wh = Warehouse(root=args.warehouse, races_per_bucket=args.races_per_bucket)
         ingest_new_files(spark, BY_TABLE[args.feed], args.landing, wh, args.checkpoint)

@@ -172,6 +172,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
+def empty_partition(df: DataFrame, path: str, partition_by: str, value: object) -> None:
+    """Leave one partition of a table without rows; ``df`` has the table's columns."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={folder}")
+
+
 def create_typed_table(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> bool:
     """Create an empty table with a declared schema unless it exists. Returns True when created."""
     if table_exists(spark, path):

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from paddock.functions.expressions import load_time_literal
 from paddock.operators.conform import all_not_null, any_null
 from paddock.operators.tables import (
+    empty_partition,
     new_scratch_path,
     overwrite_partitions,
     read_table,
@@ -135,37 +136,28 @@ def partition_filter(column: str, values: list):
     return cond
 
 
-
 def _write_back(
     spark: SparkSession, layout: TableLayout, combined: DataFrame, src_parts: list, touched: list, staging_root: str
 ) -> None:
-    """Replace exactly the touched partitions with ``combined``.
+    """Replace exactly the touched partitions with ``combined``; no other partition is read or written.
 
-    A partition that only loses rows (a key moved out of it) and ends up empty cannot be
-    emptied by a dynamic overwrite; in that rare case the table is rewritten whole from a
-    staged copy.
+    A dynamic overwrite replaces the partitions it has rows for. One that only loses rows and
+    ends up without any is emptied afterwards, so a failure at any point leaves rows twice at
+    worst, which the rerun of the load puts right, and never loses one.
     """
     emptied_possible = [v for v in touched if v not in set(src_parts)]
-    if emptied_possible:
-        stage = new_scratch_path(spark, staging_root)
-        try:
-            write_snapshot(combined, stage, layout.partition_col)
-            staged = spark.read.schema(combined.schema).parquet(stage).select(*combined.columns)
-            written = set(_distinct_values(staged, layout.partition_col))
-            if any(v not in written for v in emptied_possible):
-                keep = layout.read_with_partition(spark).where(~partition_filter(layout.partition_col, touched))
-                full = new_scratch_path(spark, staging_root)
-                try:
-                    write_snapshot(keep.unionByName(staged), full, layout.partition_col)
-                    write_snapshot(spark.read.schema(staged.schema).parquet(full), layout.path, layout.partition_col)
-                finally:
-                    remove_scratch_path(spark, full)
-            else:
-                overwrite_partitions(staged, layout.path, layout.partition_col)
-        finally:
-            remove_scratch_path(spark, stage)
-    else:
+    if not emptied_possible:
         overwrite_partitions(combined, layout.path, layout.partition_col)
+        return
+    staged, stage = _staged(spark, combined, staging_root)
+    try:
+        written = set(_distinct_values(staged, layout.partition_col))
+        overwrite_partitions(staged, layout.path, layout.partition_col)
+        for value in emptied_possible:
+            if value not in written:
+                empty_partition(staged, layout.path, layout.partition_col, value)
+    finally:
+        remove_scratch_path(spark, stage)
 
 
 def _staged(spark: SparkSession, src: DataFrame, staging_root: str):

@@ -74,6 +74,7 @@ class LandingFolders:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._filled: dict[str, bool] = {}
 
     def drops(self) -> list[str]:
         return [d for d in list_dirs(self.spark, self.root) if DATE_FOLDER.match(d)]
@@ -82,14 +83,18 @@ class LandingFolders:
         return f"{self.root}/{file_date}/{spec.landing_path}"
 
     def has(self, spec: FeedSpec, file_date: str) -> bool:
-        return path_exists(self.spark, self.path(spec, file_date))
+        """Whether the drop delivered rows of the feed; an empty file counts as not delivered."""
+        path = self.path(spec, file_date)
+        if path not in self._filled:
+            self._filled[path] = path_exists(self.spark, path) and not self._scan(spec, file_date).isEmpty()
+        return self._filled[path]
 
     def read(self, spec: FeedSpec, file_date: str) -> DataFrame | None:
-        if not self.has(spec, file_date):
-            return None
+        return self._scan(spec, file_date) if self.has(spec, file_date) else None
+
+    def _scan(self, spec: FeedSpec, file_date: str) -> DataFrame:
         df = scan_landing(self.spark, self.path(spec, file_date), spec.schema, spec.landing_format, spec.landing_options)
-        df = df.withColumn("file_date", F.lit(file_date))
-        return None if df.isEmpty() else df
+        return df.withColumn("file_date", F.lit(file_date))
 
     def glob(self, spec: FeedSpec) -> str:
         """Path pattern covering the feed in every drop folder."""
