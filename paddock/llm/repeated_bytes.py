@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +116,14 @@ def _spans(ids: pa.Array, start: np.ndarray, count: np.ndarray, hit: np.ndarray,
     return pa.RecordBatch.from_arrays([ids.take(pa.array(row[first])), pa.array(low), pa.array(high)], ["id", "low", "high"])
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, for a smaller shuffle."""
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = pa.array([squeeze(t or b"") for t in batch.column(1).to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["id", "text"])
+
+
 def _cut_texts(length: int, later_only: bool):
     """Texts with the runs to look at, to (key, id, start, n, cut).
 
@@ -122,11 +131,13 @@ def _cut_texts(length: int, later_only: bool):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             batch = batch.take(pa.compute.sort_indices(batch.column("id")))
             out: list[list] = [[], [], [], [], []]
             seen: dict[tuple[int, bytes], int] = {}
             for doc, (text, places) in enumerate(zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True)):
+                text = expand(text)
                 for x in sorted(places, key=lambda x: x["start"]):
                     key, start, n = x["key"], x["start"], x["n"]
                     cut = text[start : start + n + length - 1]
@@ -249,7 +260,9 @@ def without_repeated_bytes(
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max("periodic").alias("periodic"))
     shared = shared.where("members > 1 OR periodic").select("key")
     looked_at = keys.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
-    cuts = source.join(looked_at, "id").select("id", "text", "runs")
+    looked_at = stored(looked_at)  # the shuffles behind it can go before the texts travel
+    packed = source.mapInArrow(_compressed, f"id {kind}, text binary")
+    cuts = packed.join(looked_at, "id").select("id", "text", "runs")
     cuts = cuts.mapInArrow(_cut_texts(length, keep_first), f"key bigint, id {kind}, start bigint, n int, cut binary")
     cuts = cuts.repartition("key").sortWithinPartitions("key", "id", "start")
     matches = cuts.mapInArrow(_match_groups(length, keep_first, GROUP_BYTES), f"{SPAN.format(kind)}, key bigint, cut binary")
