@@ -9,26 +9,22 @@ order, later calls find every (drop, step) in the ledger and only read.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, RESULTS
 from paddock.functions.expressions import load_time_literal
-from paddock.operators.tables import overwrite_partitions, path_exists, read_table, reset_layer
-from paddock.plans import analytics, quality, reports
+from paddock.operators.tables import overwrite_partitions, read_table, reset_layer, table_exists
+from paddock.plans import analytics, audits, published, quality, reports
 from paddock.plans.ingest import dedupe_results as _dedupe_results
 from paddock.plans.marts import constructor_standings as _constructor_standings
 from paddock.plans.marts import driver_standings as _driver_standings
-from paddock.plans.marts import score_top_ten
-from paddock.plans.refresh import (
-    PRESENTATION_TABLES,
-    STEPS,
-    apply_drop,
-    changed_rows,
-    latest_drop,
-    refresh_warehouse as _refresh_warehouse,
-    warehouse_counts,
-)
+from paddock.plans.marts import MART_TABLES, score_top_ten
+from paddock.plans.refresh import applied_drops, changed_rows, latest_drop, warehouse_counts
+from paddock.plans.refresh import refresh_warehouse as _refresh_warehouse
+from paddock.plans.refresh import reload_drop as _reload_drop
 from paddock.plans.warehouse import Warehouse, warehouse_for
 from paddock.sources.drops import FeedTables
 
@@ -56,7 +52,14 @@ def _scored(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def _processed(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
-    return warehouse(spark, feeds_dir).processed(spark, table)
+    """A processed table after every drop. Unless the whole warehouse is there already, only its own feed is loaded."""
+    wh, source = warehouse_for(spark, feeds_dir), FeedTables(spark, feeds_dir)
+    if wh.root not in _READY and not set(source.drops()) <= set(applied_drops(spark, wh)):
+        wh = warehouse_for(spark, feeds_dir, tag="-loads")
+        if f"{wh.root}/{table}" not in _READY:
+            _refresh_warehouse(spark, wh, source, steps=(f"ingest_{table}",))
+            _READY.add(f"{wh.root}/{table}")
+    return wh.processed(spark, table)
 
 
 def _presentation(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
@@ -207,23 +210,12 @@ def replay_latest_drop(spark: SparkSession, feeds_dir: str) -> DataFrame:
     The replay runs in a fresh session on a copy of the finished warehouse, so the shared
     warehouse stays as it is, and compares every stored table before and after.
     """
-    source = FeedTables(spark, feeds_dir)
     wh = warehouse(spark, feeds_dir)
-    copy = warehouse_for(spark, feeds_dir, tag="-replay")
-    tables = [s.table for s in ALL_FEEDS] + list(PRESENTATION_TABLES)
-    before = {}
-    for t in tables + ["standings_history"]:
-        layer = "processed" if t in BY_TABLE else "presentation"
-        if path_exists(spark, wh.path(layer, t) + "/_SUCCESS"):
-            wh.copy_table(spark, layer, t, copy)
-    for t in tables:
-        before[t] = _read_stored(spark, wh, t)
-    replay_session = spark.newSession()
-    apply_drop(replay_session, copy, FeedTables(replay_session, feeds_dir), latest_drop(source), STEPS, done=set())
+    copy = _reloaded_copy(spark, feeds_dir, latest_drop(FeedTables(spark, feeds_dir)), "-replay")
     out = None
-    for t in tables:
+    for t in [*BY_TABLE, *MART_TABLES]:
         after = _read_stored(spark, copy, t)
-        diff = changed_rows(before[t], after, AUDIT_COLUMNS)
+        diff = changed_rows(_read_stored(spark, wh, t), after, AUDIT_COLUMNS)
         tallies = after.select(F.lit(1).alias("_r"), F.lit(0).alias("_c")).unionByName(
             diff.select(F.lit(0).alias("_r"), F.lit(1).alias("_c"))
         )
@@ -236,6 +228,48 @@ def replay_latest_drop(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return out
 
 
+def _reloaded_copy(spark: SparkSession, feeds_dir: str, file_date: str, tag: str, data_source: str = "") -> Warehouse:
+    """A copy of the finished warehouse in which a new session has applied one drop again."""
+    wh = warehouse(spark, feeds_dir)
+    copy = replace(warehouse_for(spark, feeds_dir, tag=tag), data_source=data_source)
+    for t in [*BY_TABLE, *MART_TABLES, "standings_history"]:
+        layer = "processed" if t in BY_TABLE else "presentation"
+        if table_exists(spark, wh.path(layer, t)):
+            wh.copy_table(spark, layer, t, copy)
+    session = spark.newSession()
+    _reload_drop(session, copy, FeedTables(session, feeds_dir), file_date)
+    return copy
+
+
+def reload_drop(
+    spark: SparkSession, feeds_dir: str, file_date: str = "2021-03-21", data_source: str = ""
+) -> DataFrame:
+    """Race results whose position or points change when one chosen drop is loaded again.
+
+    Shows what a corrected delivery under an old date would do before it is applied: the
+    reload runs on a copy, where the chosen drop's rows replace newer ones.
+    """
+    copy = _reloaded_copy(spark, feeds_dir, file_date, "-reload", data_source)
+    key = ["race_id", "driver_id"]
+    before = _presentation(spark, feeds_dir, "race_results").select(
+        *key, F.col("position").alias("position_before"), F.col("points").alias("points_before")
+    )
+    after = copy.presentation(spark, "race_results").select(
+        *key, "race_year", F.col("position").alias("position_after"), F.col("points").alias("points_after")
+    )
+    same = F.col("position_before").eqNullSafe(F.col("position_after")) & F.col("points_before").eqNullSafe(
+        F.col("points_after")
+    )
+    return after.join(before, key).where(~same).select(
+        *key, "race_year", "position_before", "position_after", "points_before", "points_after"
+    )
+
+
+def publish_sql_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every stored table and both ranked boards by name in SQL; one row for each of their columns."""
+    return published.describe_tables(spark, published.publish_tables(spark, warehouse(spark, feeds_dir)))
+
+
 def _read_stored(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     return wh.processed(spark, table) if table in BY_TABLE else wh.presentation(spark, table)
 
@@ -319,6 +353,34 @@ def drop_load_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.drop_load_summary({s.table: wh.processed(spark, s.table) for s in ALL_FEEDS})
 
 
+def drop_change_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows each drop inserted, updated and left unchanged in the upserted tables."""
+    return audits.drop_change_log({t: _feed(spark, feeds_dir, BY_TABLE[t].feed) for t in audits.UPSERTED})
+
+
+def snapshot_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What each drop changed in circuits, races, constructors and drivers."""
+    return audits.snapshot_changes({t: _feed(spark, feeds_dir, BY_TABLE[t].feed) for t in audits.SNAPSHOTS})
+
+
+def reconcile_race_facts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Drivers whose stored results, lap times and pit stops of a race contradict each other."""
+    return audits.reconcile_race_facts(*(_processed(spark, feeds_dir, t) for t in ("results", "lap_times", "pit_stops")))
+
+
+def season_points_gap(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The leader's points margin over second place after every round."""
+    return analytics.season_points_gap(_presentation(spark, feeds_dir, "race_results"), _processed(spark, feeds_dir, "races"))
+
+
+def retirement_causes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Retirements by cause for every team and season."""
+    statuses = spark.read.parquet(f"{feeds_dir}/status_feed.parquet")
+    return analytics.retirement_causes(
+        _feed(spark, feeds_dir, "result_feed"), _processed(spark, feeds_dir, "races"), statuses
+    )
+
+
 def driver_career_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Career figures of every driver with race results."""
     return analytics.driver_career_summary(

@@ -38,6 +38,13 @@ JOBS = {
     "season_champions": q.season_champions,
     "constructor_champions": q.constructor_champions,
     "drop_load_summary": q.drop_load_summary,
+    "drop_change_log": q.drop_change_log,
+    "snapshot_changes": q.snapshot_changes,
+    "reconcile_race_facts": q.reconcile_race_facts,
+    "season_points_gap": q.season_points_gap,
+    "retirement_causes": q.retirement_causes,
+    "reload_drop": q.reload_drop,
+    "publish_sql_tables": q.publish_sql_tables,
     "driver_career_summary": q.driver_career_summary,
     "points_progression": q.points_progression,
     "grid_vs_finish": q.grid_vs_finish,

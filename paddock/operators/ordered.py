@@ -16,7 +16,7 @@ not move a row to another slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +66,28 @@ def rank_within(
     )
 
 
+def _running(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value: Column,
+    out_col: str,
+    total: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    last: int = Window.currentRow,
+    slices: int | None = None,
+) -> DataFrame:
+    """Running ``total`` of ``value`` up to the row ``last`` places from the current one."""
+    ranged = _slices(df.withColumn("_v", value), group_cols, order_cols, slices)
+    frame = Window.partitionBy(_PART, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, last)
+    local = ranged.withColumn("_local", total("_v").over(frame))
+    totals = ranged.groupBy(_PART, *group_cols).agg(total("_v").alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, *group_cols, total("_n").over(before).alias("_offset"))
+    out = _join_offsets(local, offsets, group_cols)
+    return out.withColumn(out_col, combine(F.col("_local"), F.col("_offset"))).drop(_PART, "_local", "_offset", "_v")
+
+
 def running_sum_within(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -78,15 +100,25 @@ def running_sum_within(
 
     The order must be unique within a group, as with a ROWS frame.
     """
-    ranged = _slices(df.withColumn("_v", value), group_cols, order_cols, slices)
-    frame = Window.partitionBy(_PART, *group_cols).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = ranged.withColumn("_local", F.sum("_v").over(frame))
-    sums = ranged.groupBy(_PART, *group_cols).agg(F.sum("_v").alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(_PART, *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = _join_offsets(local, offsets, group_cols)
-    return out.withColumn(out_col, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
-        _PART, "_local", "_offset", "_v"
-    )
+
+    def add(a: Column, b: Column) -> Column:
+        return (a + F.coalesce(b, F.lit(0))).cast("bigint")
+
+    return _running(df, group_cols, order_cols, value, out_col, F.sum, add, slices=slices)
+
+
+def running_max_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    value: Column,
+    out_col: str,
+    before_row: bool = False,
+    slices: int | None = None,
+) -> DataFrame:
+    """Greatest ``value`` so far within each group, NULL if there is none; order as in ``running_sum_within``.
+
+    With ``before_row`` the current row is left out.
+    """
+    last = -1 if before_row else Window.currentRow
+    return _running(df, group_cols, order_cols, value, out_col, F.max, F.greatest, last, slices)

@@ -67,6 +67,24 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a short text file (parents included)."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray("\n".join(lines).encode()))
+    out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a short text file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+    finally:
+        stream.close()
+
+
 def new_scratch_path(spark: SparkSession, parent: str) -> str:
     """A fresh, not yet existing folder under ``parent`` for one run's intermediate data."""
     return f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
@@ -199,7 +217,13 @@ def reset_layer(spark: SparkSession, name: str, location: str | None = None) ->
     create_layer(spark, name, location)
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Point a catalog table at a stored folder (re-created so its file listing is fresh)."""
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
+def register_table(
+    spark: SparkSession, database: str, name: str, path: str, schema: str, partition_by: str | None = None
+) -> None:
+    """Point a catalog table at a stored folder (re-created so its list of partitions is fresh)."""
+    table = f"`{database}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    layout = f"PARTITIONED BY ({partition_by}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout}LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {table}")

@@ -28,9 +28,10 @@ merge otherwise) and AQE handles skewed key partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +120,10 @@ def _moved_from(spark: SparkSession, layout: TableLayout, src: DataFrame, keys:
     """Partitions holding target rows of the source's keys (for partitions a key can leave)."""
     if layout.partition_follows_key:
         return set()
+    # The range of the leading key reaches the scan, which then skips the files outside it.
+    low, high = src.agg(F.min(keys[0]), F.max(keys[0])).first()
     tgt_keys = layout.read_with_partition(spark).select(*keys, layout.partition_col)
+    tgt_keys = tgt_keys.where(F.col(keys[0]).between(low, high))
     moved = tgt_keys.join(src.select(*keys).where(all_not_null(keys)), list(keys), "left_semi")
     return set(_distinct_values(moved, layout.partition_col))
 
@@ -166,17 +170,30 @@ def _staged(spark: SparkSession, src: DataFrame, staging_root: str):
     return spark.read.schema(src.schema).parquet(path), path
 
 
+def _without_resent(rows: DataFrame, src: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` that equal no source row in ``columns``, NULLs being equal."""
+    same = reduce(lambda a, b: a & b, (F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in columns))
+    return rows.alias("t").join(src.select(*columns).alias("s"), same, "left_anti")
+
+
 def merge_all_columns(
     spark: SparkSession,
     src: DataFrame,
     layout: TableLayout,
     keys: Sequence[str],
     staging_root: str,
+    resent_by: Sequence[str] | None = None,
+    before_write: Callable[[list, list], None] | None = None,
 ) -> list:
     """Upsert ``src`` into the table: matched rows take every source column, others are inserted.
 
     The first load writes the source as the table. Returns the partitions rewritten
     (empty for an empty source, which writes nothing).
+
+    Rows with a NULL key part match nothing and are inserted. With ``resent_by``, stored rows
+    of that kind that equal a source row in these columns are replaced, so a load that
+    stopped after its write can run again without inserting them twice. ``before_write`` is
+    called with the source's partitions and with all partitions about to be rewritten.
     """
     src = layout.with_partition(src.select(*[c.split(" ")[0] for c in _cols(layout.schema)]))
     src, staged_path = _staged(spark, src, staging_root)
@@ -184,12 +201,17 @@ def merge_all_columns(
         src_parts = check_unique_keys(src, keys, layout.partition_col)
         if not src_parts:
             return []
-        if not layout.exists(spark):
+        exists = layout.exists(spark)
+        touched = _sorted(set(src_parts) | (_moved_from(spark, layout, src, keys) if exists else set()))
+        if before_write:
+            before_write(_sorted(src_parts), touched)
+        if not exists:
             write_snapshot(src, layout.path, layout.partition_col)
-            return _sorted(src_parts)
-        touched = _sorted(set(src_parts) | _moved_from(spark, layout, src, keys))
+            return touched
         tgt = layout.read_with_partition(spark).where(partition_filter(layout.partition_col, touched))
         kept_null = tgt.where(any_null(keys))
+        if resent_by:
+            kept_null = _without_resent(kept_null, src.where(any_null(keys)), resent_by)
         src_keys = src.select(*keys).where(all_not_null(keys))
         kept = tgt.where(all_not_null(keys)).join(src_keys, list(keys), "left_anti")
         combined = kept_null.unionByName(kept).unionByName(src)

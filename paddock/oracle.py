@@ -5,7 +5,7 @@ states what the query returns without the incremental machinery, so it can check
 Spark jobs. Queries whose output carries load times, or approximate figures, have none.
 """
 
-from paddock.plans import analytics, ingest, marts, quality, reports
+from paddock.plans import analytics, audits, ingest, marts, quality, reports
 
 ORACLE_SQL = {
     "dedupe_results": ingest.DEDUPE_RESULTS_SQL,
@@ -31,6 +31,11 @@ ORACLE_SQL = {
     "season_champions": analytics.SEASON_CHAMPIONS_SQL,
     "constructor_champions": analytics.CONSTRUCTOR_CHAMPIONS_SQL,
     "drop_load_summary": analytics.DROP_LOAD_SUMMARY_SQL,
+    "drop_change_log": analytics.DROP_CHANGE_LOG_SQL,
+    "snapshot_changes": audits.SNAPSHOT_CHANGES_SQL,
+    "reconcile_race_facts": analytics.RECONCILE_RACE_FACTS_SQL,
+    "season_points_gap": analytics.SEASON_POINTS_GAP_SQL,
+    "retirement_causes": analytics.RETIREMENT_CAUSES_SQL,
     "driver_career_summary": analytics.DRIVER_CAREER_SUMMARY_SQL,
     "points_progression": analytics.POINTS_PROGRESSION_SQL,
     "grid_vs_finish": analytics.GRID_VS_FINISH_SQL,

@@ -9,11 +9,13 @@ with the data (a driver's season), the ordered operators of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.expressions import session_time_ms
-from paddock.operators.ordered import running_sum_within
+from paddock.operators.ordered import running_max_within, running_sum_within
+from paddock.plans.audits import DROP_CHANGE_LOG_BODY, RECONCILE_RACE_FACTS_BODY
+from paddock.plans.ingest import dedupe_results
 
 # Relative accuracy setting of the approximate lap-time quantiles (error ~ 1/accuracy).
 PERCENTILE_ACCURACY = 10000
@@ -84,6 +86,79 @@ def points_progression(race_results: DataFrame) -> DataFrame:
     ).select("driver_id", "race_id", "race_year", "race_date", "points", "cumulative_points")
 
 
+def season_points_gap(race_results: DataFrame, races: DataFrame) -> DataFrame:
+    """The leader's points margin over second place after every round of every season.
+
+    A driver keeps their points through rounds they miss, and races of one round count
+    together. Points are never negative, so totals never fall: the leader is the best total
+    seen so far, and second place is the best of the totals that were not the leader's and of
+    those that leaders had when they were overtaken.
+    """
+    rounds = races.groupBy("race_id").agg(F.min("round").alias("round")).where("round IS NOT NULL")
+    scored = (
+        race_results.where("race_year IS NOT NULL")
+        .join(rounds, "race_id")
+        .groupBy("race_year", "round", "driver_id")
+        .agg(F.sum(F.coalesce(F.col("points").cast("bigint"), F.lit(0))).alias("points"))
+    )
+    season, order = ["race_year"], [F.col("round").asc()]
+    totals = running_sum_within(scored, ["race_year", "driver_id"], order, F.col("points"), "total")
+    totals = totals.select("race_year", "round", F.struct("total", (-F.col("driver_id")).alias("minus_id")).alias("entry"))
+    place = F.row_number().over(Window.partitionBy("race_year", "round").orderBy(F.desc("entry")))
+    best_two = (
+        totals.withColumn("place", place)
+        .where("place <= 2")
+        .groupBy("race_year", "round")
+        .agg(F.max("entry").alias("best"), F.max(F.when(F.col("place") == 2, F.col("entry"))).alias("next"))
+    )
+    led = running_max_within(best_two, season, order, F.col("best"), "before", before_row=True)
+    led = led.withColumn("leader", F.greatest("before", "best"))
+
+    def unless_leader(entry: str) -> Column:
+        return F.when(F.col(entry)["minus_id"] != F.col("leader")["minus_id"], F.col(entry)["total"])
+
+    others = F.greatest(unless_leader("best"), unless_leader("next"), unless_leader("before"))
+    return running_max_within(led, season, order, others, "second_points").select(
+        "race_year",
+        "round",
+        (-F.col("leader.minus_id")).alias("leader_driver_id"),
+        F.col("leader.total").alias("leader_points"),
+        "second_points",
+        (F.col("leader.total") - F.col("second_points")).alias("margin"),
+    )
+
+
+def retirement_causes(result_feed: DataFrame, races: DataFrame, status_feed: DataFrame) -> DataFrame:
+    """Retirements by cause for every team and season, beside the team's entries.
+
+    The results table keeps no status, so the rows it ends up with are taken from the feed: the
+    latest drop of each key, after each drop's own removal of repeats.
+    """
+    rows = dedupe_results(result_feed).select(
+        "resultId", "raceId", "file_date", F.struct("constructorId", "positionText", "statusId").alias("row")
+    )
+    has_key = F.col("resultId").isNotNull() & F.col("raceId").isNotNull()
+    latest = rows.where(has_key).groupBy("resultId", "raceId").agg(F.max_by("row", "file_date").alias("row"))
+    final = latest.select("raceId", "row.*").union(rows.where(~has_key).select("raceId", "row.*"))
+    years = races.groupBy("race_id").agg(F.min("race_year").alias("race_year")).where("race_year IS NOT NULL")
+    listed = status_feed.join(status_feed.agg(F.max("file_date").alias("file_date")), "file_date")
+    text = F.lower(F.trim("status"))
+    causes = listed.groupBy("statusId").agg(F.min(F.when(text != "", text)).alias("cause"))
+    retired = F.count_if(F.col("positionText") == "R")
+    counts = (
+        final.join(years, final["raceId"] == years["race_id"])
+        .groupBy("race_year", F.col("constructorId").alias("constructor_id"), "statusId")
+        .agg(retired.alias("retirements"), F.count(F.lit(1)).alias("entries"))
+        .join(causes, "statusId", "left")
+        .groupBy("race_year", "constructor_id", "cause")
+        .agg(F.sum("retirements").alias("retirements"), F.sum("entries").alias("entries"))
+    )
+    team = Window.partitionBy("race_year", "constructor_id")  # one row for each cause
+    return counts.withColumn("entries", F.sum("entries").over(team)).where("retirements > 0").select(
+        "race_year", "constructor_id", "cause", "retirements", "entries"
+    )
+
+
 def grid_vs_finish(results: DataFrame, races: DataFrame) -> DataFrame:
     """Mean places gained from grid to finish per driver and season (classified, grid > 0)."""
     rows = results.where((F.col("grid") > 0) & F.col("position").isNotNull())
@@ -314,6 +389,35 @@ def _with(body: str) -> str:
     return "WITH " + FINAL_WAREHOUSE_CTE + "," + PROCESSED_FACTS_CTE + ",\nseasons AS (SELECT DISTINCT race_id, race_year, circuit_id FROM races)\n" + body
 
 
+DROP_CHANGE_LOG_SQL = _with(DROP_CHANGE_LOG_BODY)
+RECONCILE_RACE_FACTS_SQL = _with(RECONCILE_RACE_FACTS_BODY)
+SEASON_POINTS_GAP_SQL = _with(""", rr AS (
+  SELECT race_year, round, driver_id, coalesce(points, 0) AS points
+  FROM race_results JOIN (SELECT race_id, min(round) AS round FROM races GROUP BY race_id) USING (race_id)
+  WHERE race_year IS NOT NULL AND round IS NOT NULL),
+totals AS (
+  SELECT c.race_year, c.round, rr.driver_id, CAST(sum(points) AS BIGINT) AS total
+  FROM (SELECT DISTINCT race_year, round FROM rr) c JOIN rr ON rr.race_year = c.race_year AND rr.round <= c.round
+  GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY race_year, round ORDER BY total DESC, driver_id) AS k FROM totals)
+SELECT a.race_year, a.round, a.driver_id AS leader_driver_id, a.total AS leader_points, b.total AS second_points,
+       a.total - b.total AS margin
+FROM (FROM placed WHERE k = 1) a LEFT JOIN (FROM placed WHERE k = 2) b USING (race_year, round)""")
+RETIREMENT_CAUSES_SQL = _with(""", final AS (
+  SELECT * FROM res_dd WHERE resultId IS NOT NULL AND raceId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) = 1
+  UNION ALL SELECT * FROM res_dd WHERE resultId IS NULL OR raceId IS NULL),
+causes AS (
+  SELECT statusId, min(nullif(lower(trim(status)), '')) AS cause FROM status_feed
+  WHERE file_date = (SELECT max(file_date) FROM status_feed) GROUP BY statusId),
+entered AS (
+  SELECT y.race_year, f.constructorId AS constructor_id, c.cause, f.positionText = 'R' AS retired
+  FROM final f JOIN (SELECT race_id, min(race_year) AS race_year FROM races GROUP BY race_id) y ON y.race_id = f.raceId
+  LEFT JOIN causes c USING (statusId) WHERE y.race_year IS NOT NULL)
+SELECT race_year, constructor_id, cause, CAST(count(*) AS BIGINT) AS retirements,
+       (SELECT CAST(count(*) AS BIGINT) FROM entered e
+        WHERE e.race_year = r.race_year AND e.constructor_id IS NOT DISTINCT FROM r.constructor_id) AS entries
+FROM entered r WHERE retired GROUP BY race_year, constructor_id, cause""")
 CONSTRUCTOR_CHAMPIONS_SQL = _with(
     "SELECT race_year, team, total_points, wins FROM constructor_standings WHERE rank = 1"
 )

@@ -55,10 +55,16 @@ def ingest_feed(
     spec: FeedSpec,
     drop: DataFrame | None,
     load_time: datetime | None = None,
+    again: bool = False,
+    file_date: str | None = None,
 ) -> list:
     """Apply one drop of one feed. A missing (None) drop rewrites nothing; sources return None
     for a drop that does not carry the feed or carries it empty.
 
+    Fact rows with a NULL key part that this drop already left in the table, as a load that
+    stopped half way does, are replaced; a load done ``again`` on purpose inserts them once
+    more. With ``file_date``, the partitions written are noted for the steps that follow.
+
     Returns what was rewritten: ["*"] for a snapshot replace, else the touched buckets.
     """
     if drop is None:
@@ -68,7 +74,15 @@ def ingest_feed(
     if spec.load == SNAPSHOT:
         write_snapshot(rows, wh.path("processed", spec.table), spec.partition_by)
         return ["*"]
-    return merge_all_columns(spark, rows, wh.layout(spec.table), spec.processed_key, wh.staging)
+    return merge_all_columns(
+        spark,
+        rows,
+        wh.layout(spec.table),
+        spec.processed_key,
+        wh.staging,
+        resent_by=None if again else [c for c in rows.columns if c not in ("data_source", "ingestion_date")],
+        before_write=wh.note_partitions(spark, file_date, spec.table) if file_date else None,
+    )
 
 
 def quarantine_drop(spark: SparkSession, wh: Warehouse, source, file_date: str) -> None:
@@ -96,7 +110,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, source, file_date: str, loa
     if not file_date:
         raise ValueError("file_date is required")
     for spec in ALL_FEEDS:
-        ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time)
+        ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time, file_date=file_date)
     return processed_counts(spark, wh)
 
 

@@ -1,8 +1,8 @@
 """Presentation marts: race results, season standings and scored results.
 
-Each ``refresh_*`` job handles one drop: it reads only the rows that drop wrote
-(``file_date`` filter pushed to the scan), recomputes what they affect and replaces
-only the touched partitions. The pure ``widen_results`` / ``score_top_ten`` /
+Each ``refresh_*`` job handles one drop: it reads only the rows that drop wrote, from the
+partitions its loads noted, recomputes what they affect and replaces only the touched
+partitions. The pure ``widen_results`` / ``score_top_ten`` /
 ``*_standings`` functions hold the query logic and are shared with full rebuilds.
 """
 
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from paddock.feeds import PRESENTATION_DDL
 from paddock.functions.expressions import load_time_literal, position_score
 from paddock.operators.ordered import rank_within
-from paddock.operators.tables import create_typed_table, overwrite_partitions
+from paddock.operators.tables import create_typed_table, empty_partition, overwrite_partitions
 from paddock.operators.upsert import partition_filter, merge_all_columns, merge_selected_columns
 from paddock.plans.warehouse import Warehouse
 
 
+MART_TABLES = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
+
 
 def standings_order():
     """Season order: points descending (NULL last), then wins descending."""
@@ -134,7 +136,7 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, load_time: datetime | None = None) -> list:
     """Widen the results rows drop ``file_date`` wrote and upsert them by (race_id, driver_id)."""
     load_time = load_time or datetime.now(timezone.utc)
-    results = wh.processed(spark, "results").where(F.col("file_date") == F.lit(file_date))
+    results = wh.written_by(spark, "results", file_date)
     wide = widen_results(
         results,
         wh.processed(spark, "races"),
@@ -143,28 +145,40 @@ def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, loa
         wh.processed(spark, "constructors"),
         load_time,
     )
-    return merge_all_columns(spark, wide, wh.layout("race_results"), ["race_id", "driver_id"], wh.staging)
-
-
-def seasons_written(spark: SparkSession, wh: Warehouse, file_date: str) -> list:
-    """Seasons holding race_results rows that drop ``file_date`` wrote (a handful of years)."""
-    rr = wh.presentation(spark, "race_results").where(F.col("file_date") == F.lit(file_date))
-    return sorted((r[0] for r in rr.select("race_year").distinct().collect()), key=lambda v: (v is None, v))
+    # A result without an id may be stored more than once; its copies widen to equal rows.
+    return merge_all_columns(
+        spark,
+        wide.distinct(),
+        wh.layout("race_results"),
+        ["race_id", "driver_id"],
+        wh.staging,
+        before_write=wh.note_partitions(spark, file_date, "race_results"),
+    )
 
 
 def refresh_standings(spark: SparkSession, wh: Warehouse, file_date: str, table: str) -> list:
-    """Recompute whole the seasons drop ``file_date`` wrote, and replace only those seasons.
+    """Recompute whole the seasons whose race results drop ``file_date`` changed, and replace only those.
 
-    Driver standings also record the refreshed seasons in ``standings_history`` under
-    the drop's date, the audit trail of what each weekly load produced.
+    Driver standings also record the seasons the drop wrote in ``standings_history`` under
+    its date, the audit trail of what each weekly load produced. A season that only lost
+    rows (a race whose year was corrected) is recomputed too, and emptied if none are left.
     """
-    seasons = seasons_written(spark, wh, file_date)
+    seasons = wh.noted_partitions(spark, file_date, "race_results", "written")
     if not seasons:
         return []
-    rr = wh.presentation(spark, "race_results").where(partition_filter("race_year", seasons))
+    results = wh.presentation(spark, "race_results")
     build = driver_standings if table == "driver_standings" else constructor_standings
-    standings = build(rr).select(*_columns(table))
     path = wh.path("presentation", table)
+    lost = [s for s in wh.noted_partitions(spark, file_date, "race_results") if s not in seasons]
+    if lost:
+        rest = results.where(partition_filter("race_year", lost))
+        standings = build(rest).select(*_columns(table))
+        overwrite_partitions(standings, path, "race_year")
+        left = {r[0] for r in rest.select("race_year").distinct().collect()}
+        for season in lost:
+            if season not in left:
+                empty_partition(standings, path, "race_year", season)
+    standings = build(results.where(partition_filter("race_year", seasons))).select(*_columns(table))
     if table != "driver_standings":
         overwrite_partitions(standings, path, "race_year")
         return seasons
@@ -185,13 +199,13 @@ def refresh_calculated(spark: SparkSession, wh: Warehouse, file_date: str, load_
     load_time = load_time or datetime.now(timezone.utc)
     layout = wh.layout("calculated_race_results")
     create_typed_table(spark, layout.path, PRESENTATION_DDL["calculated_race_results"] + ", _bucket BIGINT", "_bucket")
-    results = wh.processed(spark, "results").where(F.col("file_date") == F.lit(file_date))
+    results = wh.written_by(spark, "results", file_date)
     scored = score_top_ten(
         results, wh.processed(spark, "drivers"), wh.processed(spark, "constructors"), wh.processed(spark, "races")
     )
     return merge_selected_columns(
         spark,
-        scored,
+        scored.distinct(),
         layout,
         ["driver_id", "race_id"],
         ["position", "points", "calculated_points"],

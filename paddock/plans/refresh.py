@@ -25,12 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.feeds import ALL_FEEDS, RESULTS
 from paddock.operators.tables import create_layer, list_dirs, list_files, path_exists, table_exists, touch
 from paddock.plans.ingest import ingest_feed, processed_counts, quarantine_drop
-from paddock.plans.marts import refresh_calculated, refresh_race_results, refresh_standings
+from paddock.plans.marts import MART_TABLES, refresh_calculated, refresh_race_results, refresh_standings
 from paddock.plans.warehouse import Warehouse, row_count
 
-MART_STEPS = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
-STEPS = tuple(f"ingest_{s.table}" for s in ALL_FEEDS) + MART_STEPS
-PRESENTATION_TABLES = MART_STEPS
+STEPS = tuple(f"ingest_{s.table}" for s in ALL_FEEDS) + MART_TABLES
 DROP_APPLIED = "_APPLIED"  # ledger marker of a drop whose every step is applied
 
 
@@ -48,12 +46,14 @@ def _record(spark: SparkSession, wh: Warehouse, file_date: str, step: str) -> No
     touch(spark, f"{wh.ledger}/{file_date}/{step}")
 
 
-def run_step(spark: SparkSession, wh: Warehouse, source, file_date: str, step: str, load_time: datetime) -> None:
+def run_step(
+    spark: SparkSession, wh: Warehouse, source, file_date: str, step: str, load_time: datetime, again: bool = False
+) -> None:
     if step.startswith("ingest_"):
         spec = next(s for s in ALL_FEEDS if f"ingest_{s.table}" == step)
         if spec is RESULTS and source.has(RESULTS, file_date):
             quarantine_drop(spark, wh, source, file_date)  # before the load, so a rejected drop has one too
-        ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time)
+        ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time, again, file_date)
     elif not source.has(RESULTS, file_date):
         return  # the drop wrote no results rows, so no mart row changes
     elif step == "race_results":
@@ -84,6 +84,7 @@ def apply_drop(
     done: set | None = None,
     on_step: Callable[[str, str], None] | None = None,
     parallel: int = 8,
+    again: bool = False,
 ) -> None:
     """Apply one drop through ``steps`` wave by wave, skipping those already in the ledger.
 
@@ -96,7 +97,7 @@ def apply_drop(
     def one(step: str) -> str:
         # Job descriptions are thread-local: every Spark job of this step carries its name.
         spark.sparkContext.setJobDescription(f"paddock {file_date} {step}")
-        run_step(spark, wh, source, file_date, step, load_time)
+        run_step(spark, wh, source, file_date, step, load_time, again)
         _record(spark, wh, file_date, step)
         return step
 
@@ -118,10 +119,21 @@ def apply_drop(
                     on_step(file_date, step)
         if errors:
             raise errors[0]
-    if all((file_date, s) in done for s in steps):
+    if all((file_date, s) in done for s in STEPS):
         _record(spark, wh, file_date, DROP_APPLIED)
 
 
+def reload_drop(spark: SparkSession, wh: Warehouse, source, file_date: str) -> None:
+    """Apply a drop once more through every step, as after a corrected delivery under an old date.
+
+    The last write wins: its fact rows replace newer values of their keys, and its snapshots
+    replace the later ones. Fact rows with a NULL key part are inserted again.
+    """
+    if file_date not in source.drops():
+        raise ValueError(f"no drop of {file_date!r}")
+    apply_drop(spark, wh, source, file_date, done=set(), again=True)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     wh: Warehouse,
@@ -147,7 +159,7 @@ def refresh_warehouse(
 def warehouse_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Row counts of the eight processed and four presentation tables."""
     out = processed_counts(spark, wh)
-    for table in PRESENTATION_TABLES:
+    for table in MART_TABLES:
         exists = path_exists(spark, wh.path("presentation", table) + "/_SUCCESS")
         out = out.unionByName(row_count(spark, table, wh.presentation(spark, table) if exists else None))
     return out
@@ -162,6 +174,6 @@ def latest_drop(source) -> str:
 
 
 def changed_rows(before: DataFrame, after: DataFrame, audit: tuple[str, ...]) -> DataFrame:
-    """Rows of ``after`` whose non-audit values are not among ``before``'s (multiset difference)."""
+    """Distinct rows of ``after`` whose non-audit values are not among ``before``'s; more copies are no change."""
     cols = [c for c in after.columns if c not in audit]
-    return after.select(*cols).exceptAll(before.select(*cols))
+    return after.select(*cols).subtract(before.select(*cols))

@@ -4,6 +4,7 @@
     <root>/presentation/<table>   race results, standings, scored results, standings history
     <root>/_staging/...           one-run scratch folders of the upserts
     <root>/_ledger/applied        which (drop, step) pairs are fully applied
+    <root>/_ledger/partitions     which partitions each drop's upserts wrote and rewrote
 
 Fact tables (and the scored results) are partitioned by a hidden bucket of race_id,
 ``race_id DIV races_per_bucket``: race ids follow the calendar, so a weekly drop's new
@@ -25,8 +26,17 @@ from pyspark.sql import functions as F
 from paddock import __version__
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, PROCESSED_DDL, UPSERT
 from paddock.functions.expressions import race_bucket
-from paddock.operators.tables import file_signature, read_table, shared_root
-from paddock.operators.upsert import TableLayout
+from paddock.operators.tables import (
+    file_signature,
+    list_files,
+    new_scratch_path,
+    read_lines,
+    read_table,
+    shared_root,
+    table_exists,
+    write_lines,
+)
+from paddock.operators.upsert import TableLayout, partition_filter
 
 BUCKET_COL = "_bucket"
 DEFAULT_RACES_PER_BUCKET = 128
@@ -94,14 +104,54 @@ class Warehouse:
             writer = writer.partitionBy(part)
         writer.parquet(to.path(layer, table))
 
+    def _partition_notes(self, file_date: str, table: str, kind: str) -> str:
+        return f"{self.root.rstrip('/')}/_ledger/partitions/{file_date}/{table}/{kind}"
+
+    def note_partitions(self, spark: SparkSession, file_date: str, table: str):
+        """A ``before_write`` callback that records a drop's partitions.
+
+        It runs before the rows change and every attempt adds a note of its own, so what a
+        stopped attempt moved out of a partition is still known when the load runs again.
+        """
+
+        def note(written: list, rewritten: list) -> None:
+            for kind, values in (("written", written), ("rewritten", rewritten)):
+                path = new_scratch_path(spark, self._partition_notes(file_date, table, kind))
+                write_lines(spark, path, ["" if v is None else str(v) for v in values])
+
+        return note
+
+    def noted_partitions(self, spark: SparkSession, file_date: str, table: str, kind: str = "rewritten") -> list:
+        """Partitions (whole numbers or None) that a drop's upserts gave rows to, or rewrote."""
+        folder = self._partition_notes(file_date, table, kind)
+        values = {line for name in list_files(spark, folder) for line in read_lines(spark, f"{folder}/{name}")}
+        return sorted((int(v) if v else None for v in values), key=lambda v: (v is None, v))
+
+    def written_by(self, spark: SparkSession, table: str, file_date: str) -> DataFrame:
+        """Rows of an upserted processed table that a drop wrote, read from the partitions it wrote."""
+        layout = self.layout(table)
+        parts = self.noted_partitions(spark, file_date, table, "written")
+        if not parts:
+            return spark.createDataFrame([], layout.schema)
+        rows = layout.read_with_partition(spark).where(partition_filter(layout.partition_col, parts))
+        return rows.where(F.col("file_date") == F.lit(file_date)).drop(layout.partition_col)
+
     def processed(self, spark: SparkSession, table: str) -> DataFrame:
-        """A processed table as readers see it (declared columns, no storage columns)."""
+        """A processed table as readers see it (declared columns, no storage columns).
+
+        A table that no drop has written yet is empty.
+        """
         spec = BY_TABLE[table]
+        if not table_exists(spark, self.path("processed", table)):
+            return spark.createDataFrame([], PROCESSED_DDL[table])
         if spec.load == UPSERT:
             return self.layout(table).read(spark)
         return read_table(spark, self.path("processed", table), PROCESSED_DDL[table])
 
     def presentation(self, spark: SparkSession, table: str) -> DataFrame:
+        """A presentation table as readers see it; empty until a drop has written it."""
+        if not table_exists(spark, self.path("presentation", table)):
+            return spark.createDataFrame([], PRESENTATION_DDL[table])
         if table in ("race_results", "calculated_race_results"):
             return self.layout(table).read(spark)
         return read_table(spark, self.path("presentation", table), PRESENTATION_DDL[table])

@@ -21,6 +21,7 @@ FEEDS = (
     "pit_stop_feed",
     "lap_time_feed",
     "qualifying_feed",
+    "status_feed",
 )
 
 
