@@ -240,11 +240,22 @@ def near_duplicates(
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id") -> DataFrame:
-    """The documents with one of each near-duplicate group: the one with the smallest id.
+def without_near_duplicates(
+    docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the one with the smallest id.
 
-    All columns stay. Rows with a NULL id stay too, as nothing tells them apart.
+    Rows are told apart by id and text. So an id that names several texts is judged for each of
+    them, and of repeated rows one stays. NULL ids come last: a row without an id stays only when
+    its group has no row with one.
     """
-    groups = near_duplicates(docs, shingle, radius, id_col)
-    later = groups.where(F.col(f"`{id_col}`") != F.col("component_id")).select(F.col(f"`{id_col}`").alias("_later_id"))
-    return docs.join(later, docs[id_col] == later["_later_id"], "left_anti")
+    row_id, text = docs[id_col], docs[text_col]
+    key = F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.xxhash64(text).alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("key"), text.alias("text")), shingle, radius, "key", "text")
+    copies = groups.groupBy("key", "component_id").agg(F.count(F.lit(1)).alias("copies"))
+    rest = copies.where("key <> component_id OR copies > 1").checkpoint()
+    alone = docs.join(rest, key == rest["key"], "left_anti")
+    repeated = rest.where("key = component_id")
+    if repeated.isEmpty():  # saves a second pass over the texts
+        return alone
+    return alone.union(docs.join(repeated, key == repeated["key"], "left_semi").dropDuplicates([id_col, text_col]))

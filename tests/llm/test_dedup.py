@@ -63,6 +63,16 @@ def test_near_duplicates(docs, no_docs, texts):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_a_group_stays_with_repeated_and_missing_ids(spark):
+    # Made-up texts: one and two are near to nothing else.
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in ("one", "two"))
+    rows = [(1, one, "a"), (1, one, "b"), (2, one, "c"), (2, two, "d"), (None, two, "e"), (None, None, "f"), (None, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (1, one), (2, two)]
+
+
 @pytest.mark.parametrize("bucket", [8, 1024])
 def test_links_do_not_depend_on_the_bucket_bound(spark, monkeypatch, bucket):
     monkeypatch.setattr(simhash, "BUCKET", bucket)
