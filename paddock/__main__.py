@@ -2,6 +2,8 @@
 
     refresh  --warehouse ROOT (--feeds DIR | --landing ROOT) [--races-per-bucket N]
              apply every drop not yet applied, in date order, and print the table counts
+    reload   DATE --warehouse ROOT (--feeds DIR | --landing ROOT) [--races-per-bucket N]
+             apply one drop again, as after a corrected delivery under an old date
     report   NAME --feeds DIR --output PATH
              run one named job or report over the feed tables and write it as Parquet
     stream   FEED --landing ROOT --warehouse ROOT --checkpoint DIR
@@ -20,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from paddock.feeds import BY_TABLE, UPSERT
 from paddock.jobs import JOBS
-from paddock.plans.refresh import refresh_warehouse
+from paddock.plans.refresh import applied_drops, refresh_warehouse, reload_drop, warehouse_counts
 from paddock.plans.warehouse import DEFAULT_RACES_PER_BUCKET, Warehouse
 from paddock.sources.drops import FeedTables, LandingFolders
 from paddock.streaming.incremental import ingest_new_files
@@ -29,13 +31,16 @@ from paddock.streaming.incremental import ingest_new_files
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="paddock", description="Incremental motor-racing warehouse on Spark")
     sub = p.add_subparsers(dest="command", required=True)
-    r = sub.add_parser("refresh", help="apply pending drops through every job")
-    r.add_argument("--warehouse", required=True)
-    src = r.add_mutually_exclusive_group(required=True)
-    src.add_argument("--feeds", help="folder of <feed>.parquet tables with file_date")
-    src.add_argument("--landing", help="landing root with one folder per drop")
-    r.add_argument("--races-per-bucket", type=int, default=DEFAULT_RACES_PER_BUCKET)
-    r.add_argument("--data-source", default="")
+    refresh = sub.add_parser("refresh", help="apply pending drops through every job")
+    reload = sub.add_parser("reload", help="apply one drop again through every job")
+    reload.add_argument("file_date")
+    for r in (refresh, reload):
+        r.add_argument("--warehouse", required=True)
+        src = r.add_mutually_exclusive_group(required=True)
+        src.add_argument("--feeds", help="folder of <feed>.parquet tables with file_date")
+        src.add_argument("--landing", help="landing root with one folder per drop")
+        r.add_argument("--races-per-bucket", type=int, default=DEFAULT_RACES_PER_BUCKET)
+        r.add_argument("--data-source", default="")
     q = sub.add_parser("report", help="run one named job or report")
     q.add_argument("name")
     q.add_argument("--feeds", required=True)
@@ -52,10 +57,17 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"paddock-{args.command}").getOrCreate()
-    if args.command == "refresh":
+    if args.command in ("refresh", "reload"):
         wh = Warehouse(root=args.warehouse, races_per_bucket=args.races_per_bucket, data_source=args.data_source)
         source = FeedTables(spark, args.feeds) if args.feeds else LandingFolders(spark, args.landing)
-        refresh_warehouse(spark, wh, source).show(truncate=False)
+        if args.command == "reload":
+            if args.file_date not in applied_drops(spark, wh):
+                print(f"not an applied drop: {args.file_date}", file=sys.stderr)
+                return 2
+            reload_drop(spark, wh, source, args.file_date)
+            warehouse_counts(spark, wh).show(truncate=False)
+        else:
+            refresh_warehouse(spark, wh, source).show(truncate=False)
     elif args.command == "report":
         if args.name not in JOBS:
             print(f"unknown job: {args.name}", file=sys.stderr)

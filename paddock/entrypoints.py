@@ -25,20 +25,20 @@ from paddock.plans.marts import MART_TABLES, score_top_ten
 from paddock.plans.refresh import applied_drops, changed_rows, latest_drop, warehouse_counts
 from paddock.plans.refresh import refresh_warehouse as _refresh_warehouse
 from paddock.plans.refresh import reload_drop as _reload_drop
-from paddock.plans.warehouse import Warehouse, warehouse_for
+from paddock.plans.warehouse import Warehouse, lasting_warehouse, warehouse_for
 from paddock.sources.drops import FeedTables
 
-_READY: set[str] = set()
+_READY: set[Warehouse | tuple[Warehouse, str]] = set()  # brought up to date in this process
 
 AUDIT_COLUMNS = ("data_source", "file_date", "ingestion_date", "created_date", "updated_date")
 
 
 def warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """The session's warehouse for ``feeds_dir``, with every drop applied."""
-    wh = warehouse_for(spark, feeds_dir)
-    if wh.root not in _READY:
+    wh = lasting_warehouse(spark, feeds_dir)
+    if wh not in _READY:
         _refresh_warehouse(spark, wh, FeedTables(spark, feeds_dir))
-        _READY.add(wh.root)
+        _READY.add(wh)
     return wh
 
 
@@ -53,12 +53,12 @@ def _scored(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _processed(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
     """A processed table after every drop. Unless the whole warehouse is there already, only its own feed is loaded."""
-    wh, source = warehouse_for(spark, feeds_dir), FeedTables(spark, feeds_dir)
-    if wh.root not in _READY and not set(source.drops()) <= set(applied_drops(spark, wh)):
-        wh = warehouse_for(spark, feeds_dir, tag="-loads")
-        if f"{wh.root}/{table}" not in _READY:
+    wh, source = lasting_warehouse(spark, feeds_dir), FeedTables(spark, feeds_dir)
+    if wh not in _READY and not set(source.drops()) <= set(applied_drops(spark, wh)):
+        wh = lasting_warehouse(spark, feeds_dir, tag="-loads")
+        if (wh, table) not in _READY:
             _refresh_warehouse(spark, wh, source, steps=(f"ingest_{table}",))
-            _READY.add(f"{wh.root}/{table}")
+            _READY.add((wh, table))
     return wh.processed(spark, table)
 
 
@@ -538,7 +538,7 @@ def quarantine_unmatched_results(spark: SparkSession, feeds_dir: str) -> DataFra
     rows = quality.quarantine_results(
         by["result_feed"], by["race_feed"], by["circuit_feed"], by["driver_feed"], by["constructor_feed"]
     )
-    path = warehouse_for(spark, feeds_dir).path("processed", "results_quarantine")
+    path = lasting_warehouse(spark, feeds_dir).path("processed", "results_quarantine")
     overwrite_partitions(rows, path, "file_date")
     ddl = RESULTS.schema + ", file_date STRING, reason STRING"
     return read_table(spark, path, ddl)

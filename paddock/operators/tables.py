@@ -47,20 +47,6 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
-def file_signature(spark: SparkSession, path: str) -> str:
-    """Total size and latest modification time of the files under ``path`` ("" when absent)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return ""
-    size, latest = 0, 0
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        f = files.next()
-        size += f.getLen()
-        latest = max(latest, f.getModificationTime())
-    return f"{size}:{latest}"
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (parents included)."""
     fs, p = _fs_path(spark, path)

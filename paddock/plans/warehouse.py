@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ from paddock import __version__
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, PROCESSED_DDL, UPSERT
 from paddock.functions.expressions import race_bucket
 from paddock.operators.tables import (
-    file_signature,
+    list_dirs,
     list_files,
     new_scratch_path,
+    path_exists,
     read_lines,
     read_table,
     shared_root,
@@ -44,11 +46,15 @@ DEFAULT_RACES_PER_BUCKET = 128
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Paths and layouts of one warehouse. ``races_per_bucket`` sets fact-table bucketing."""
+    """Paths and layouts of one warehouse. ``races_per_bucket`` sets fact-table bucketing.
+
+    ``inputs`` tells apart the states of a growing set of feed files that the warehouse was opened for.
+    """
 
     root: str
     races_per_bucket: int = DEFAULT_RACES_PER_BUCKET
     data_source: str = ""
+    inputs: str = ""
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -160,23 +166,80 @@ class Warehouse:
 def warehouse_for(
     spark: SparkSession, feeds_dir: str, races_per_bucket: int = DEFAULT_RACES_PER_BUCKET, tag: str = ""
 ) -> Warehouse:
-    """The warehouse built from the feed tables in ``feeds_dir``, under the shared folder.
+    """A warehouse for exactly the present feed files of ``feeds_dir``, under the shared folder.
 
-    Its name is a fingerprint of the inputs (paths, sizes and modification times of the
-    feed tables), the library version and the bucketing. Every job and every later session
-    reading the same feeds finds the same warehouse and resumes it from its ledger; changed
-    inputs get a warehouse of their own.
+    Later sessions find it again as long as no feed file changes.
     """
-    base = shared_root(spark)
-    key = hashlib.sha1(_fingerprint(spark, feeds_dir, races_per_bucket).encode()).hexdigest()[:16]
-    return Warehouse(root=f"{base.rstrip('/')}/paddock/{key}{tag}", races_per_bucket=races_per_bucket)
+    _, state = _file_state(_feed_files(spark, feeds_dir))
+    root = f"{shared_root(spark)}/paddock/{_key(feeds_dir, races_per_bucket, state)}{tag}"
+    return Warehouse(root=root, races_per_bucket=races_per_bucket)
+
 
+def lasting_warehouse(
+    spark: SparkSession, feeds_dir: str, races_per_bucket: int = DEFAULT_RACES_PER_BUCKET, tag: str = ""
+) -> Warehouse:
+    """The warehouse that grows with the feed files of ``feeds_dir``, under the shared folder.
 
-def _fingerprint(spark: SparkSession, feeds_dir: str, races_per_bucket: int) -> str:
-    parts = [os.path.abspath(feeds_dir) if "://" not in feeds_dir else feeds_dir, __version__, str(races_per_bucket)]
-    for spec in ALL_FEEDS:
-        parts.append(file_signature(spark, f"{feeds_dir.rstrip('/')}/{spec.feed}.parquet"))
-    return "|".join(parts)
+    When files were only added and hold only drops later than those applied, it is the same
+    warehouse as before, and its ledger tells which drops are new. When an earlier file changed
+    or went away, or a new one adds to an applied drop, a new warehouse begins.
+    """
+    notes = f"{shared_root(spark)}/paddock/{_key(feeds_dir, races_per_bucket)}{tag}-inputs"
+    files = _feed_files(spark, feeds_dir)
+    latest, state = _file_state(files)
+    earlier = list_files(spark, notes)
+    root = None
+    if earlier:
+        noted_root, noted_latest, noted_state = read_lines(spark, f"{notes}/{earlier[-1]}")
+        if noted_state == state:
+            return Warehouse(noted_root, races_per_bucket, inputs=state)
+        since = int(noted_latest)
+        if _file_state(files.where(F.col("modified") <= since))[1] == noted_state:
+            applied = list_dirs(spark, Warehouse(noted_root).ledger)
+            first = _first_drop_since(spark, feeds_dir, since)
+            if not applied or first is None or first > applied[-1]:
+                root = noted_root
+    root = root or new_scratch_path(spark, f"{shared_root(spark)}/paddock") + tag
+    write_lines(spark, f"{notes}/{len(earlier):09d}", [root, str(latest), state])
+    return Warehouse(root, races_per_bucket, inputs=state)
+
+
+def _key(feeds_dir: str, races_per_bucket: int, state: str = "") -> str:
+    folder = os.path.abspath(feeds_dir) if "://" not in feeds_dir else feeds_dir
+    return hashlib.sha1("|".join([folder, __version__, str(races_per_bucket), state]).encode()).hexdigest()[:16]
+
+
+def _feed_paths(spark: SparkSession, feeds_dir: str) -> list[str]:
+    paths = [f"{feeds_dir.rstrip('/')}/{spec.feed}.parquet" for spec in ALL_FEEDS]
+    return [p for p in paths if path_exists(spark, p)]
+
+
+def _feed_files(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """(path, length, modified in milliseconds) of every feed file; Spark lists the files and opens none."""
+    paths = _feed_paths(spark, feeds_dir)
+    if not paths:
+        return spark.createDataFrame([], "path STRING, length BIGINT, modified BIGINT")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def _file_state(files: DataFrame) -> tuple[int, str]:
+    """The latest modification time, and a fingerprint of all the files."""
+    digest = F.sum(F.xxhash64("path", "length", "modified").cast("decimal(20,0)"))
+    latest, count, total = files.agg(F.max("modified"), F.count("path"), digest).first()
+    return latest or 0, f"{count}:{total}"
+
+
+def _first_drop_since(spark: SparkSession, feeds_dir: str, since: int) -> str | None:
+    """The earliest drop in the feed files modified after ``since``; older files are not read."""
+    dates = [
+        spark.read.schema("file_date STRING")
+        .parquet(path)
+        .where(F.unix_millis("_metadata.file_modification_time") > since)
+        .select("file_date")
+        for path in _feed_paths(spark, feeds_dir)
+    ]
+    return reduce(DataFrame.union, dates).agg(F.min("file_date")).first()[0]
 
 
 def row_count(spark: SparkSession, name: str, df: DataFrame | None) -> DataFrame:
