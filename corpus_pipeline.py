@@ -26,8 +26,8 @@ def clean_by_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take later copies of repeated line runs out of the texts; every document stays."""
-    return _recounted(line_runs.without_repeated_runs(docs, min_lines=2).drop("n_lines", "n_removed"))
+    """Take later copies of repeated line runs and long lines out of the texts; every document stays."""
+    return _recounted(line_runs.without_repeated_runs(docs, min_lines=2, min_words=20).drop("n_lines", "n_removed"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

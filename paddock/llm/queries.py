@@ -37,7 +37,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_run_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document has and loses as later copies, and a digest of the text that stays."""
-    kept = line_runs.without_repeated_runs(_documents(spark, tables_dir), min_lines=2)
+    kept = line_runs.without_repeated_runs(_documents(spark, tables_dir), min_lines=2, min_words=20)
     return kept.select(
         "doc_id", "n_lines", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )

@@ -97,21 +97,32 @@ def test_bit_sliced_distances(radius):
     assert found == every
 
 
+@pytest.mark.parametrize("min_words", [20, 1000])
 @pytest.mark.parametrize("min_lines", [1, 2, 3])
-def test_line_runs(docs, no_docs, texts, min_lines):
-    seen, expected = first_seen(), {}
+def test_line_runs(docs, no_docs, texts, min_lines, min_words):
+    seen, seen_line, expected = first_seen(), first_seen(), {}
     for i, text in texts.items():
         lines = text.split("\n")
         filled = [k for k, x in enumerate(lines) if x.encode().split()]
         gone = covered(tuple(lines[k] for k in filled), min_lines, seen)
+        gone = [seen_line(lines[k]) and len(lines[k].encode().split()) >= min_words or g for k, g in zip(filled, gone, strict=True)]
         drop = {k for k, g in zip(filled, gone, strict=True) if g}
         expected[i] = len(filled), len(drop), "\n".join(x for k, x in enumerate(lines) if k not in drop)
-    got = line_runs.without_repeated_runs(docs, min_lines)
+    got = line_runs.without_repeated_runs(docs, min_lines, min_words=min_words)
     assert got.columns == [*docs.columns, "n_lines", "n_removed"]
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text or "") for r in got.collect()} == expected
     assert line_runs.without_repeated_runs(no_docs, min_lines).count() == 0
 
 
+def test_a_long_line_is_a_run_by_itself(spark):
+    # Made-up texts: a passage on one line between different neighbours, and short lines that recur.
+    passage, short, solid = " ".join(f"w{i}" for i in range(20)), " ".join(f"w{i}" for i in range(19)), "日本語" * 14
+    texts = [f"a\n{passage}\nb", f"c\n{passage}\nd", passage, f"e\n{short}\n{solid}", f"{short}\nf", f"g\n{solid}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_runs.without_repeated_runs(docs).collect()}
+    assert got == {0: texts[0], 1: "c\nd", 2: "", 3: texts[3], 4: texts[4], 5: "g"}
+
+
 @pytest.mark.parametrize("group_rows", [2, repeated_passages.GROUP_ROWS])
 def test_repeated_passages(docs, no_docs, texts, monkeypatch, group_rows):
     monkeypatch.setattr(repeated_passages, "GROUP_ROWS", group_rows)
