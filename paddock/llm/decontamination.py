@@ -4,7 +4,9 @@ An item of n characters may differ in up to n / ``CHARS_PER_ERROR`` edits. Cut i
 piece more than that, an edited copy still holds at least one piece unchanged (pigeonhole).
 One automaton finds all pieces of all items in a single pass over a text, and around each
 hit the item's true edit distance is computed with bit-parallel columns (Myers), so common
-phrases that only share a piece are let go.
+phrases that only share a piece are let go. Items under ``MIN_CHARS`` have no edit budget:
+they are found as exact copies that start and end with whole words. Short items that are
+common phrases also occur in clean text; callers who want to keep it leave them out.
 
 The benchmark is the fixed side. It is read in blocks of bounded size, each sent to the
 tasks and run over all documents, so a large benchmark means more passes, not more memory.
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 CHARS_PER_ERROR = 20
-MIN_CHARS = 40  # shorter items occur in ordinary text and are not searched
+MIN_CHARS = 40  # shorter items are only found unchanged
 BLOCK_CHARS = 4_000_000  # of items in one pass over the documents
 
 
@@ -56,6 +58,11 @@ def closest_distance(places: dict[str, int], size: int, text: str, enough: int)
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of the text neither starts nor ends inside a word."""
+    return not any(0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum() for i in (start, end))
+
+
 class PassageFinder:
     """Finds a block of items in texts."""
 
@@ -63,7 +70,7 @@ class PassageFinder:
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for key, text in items:
-            budget = len(text) // CHARS_PER_ERROR
+            budget = len(text) // CHARS_PER_ERROR if len(text) >= MIN_CHARS else 0
             places: dict[str, int] = {}
             for i, char in enumerate(text):
                 places[char] = places.get(char, 0) | 1 << i
@@ -86,6 +93,8 @@ class PassageFinder:
         found = []
         for item, at in starts.items():
             key, size, budget, places = self.items[item]
+            if size < MIN_CHARS:
+                at = [s for s in at if whole_words(text, s, s + size)]
             best = budget + 1
             for low, high in _merged([(max(0, s - budget), s + size + budget) for s in at]):
                 best = min(best, closest_distance(places, size, text[low:high], 0))
@@ -100,6 +109,8 @@ class PassageFinder:
 
 def _merged(spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Overlapping spans joined, so that no part of a text is compared twice with an item."""
+    if not spans:
+        return
     spans.sort()
     low, high = spans[0]
     for a, b in spans[1:]:
@@ -111,12 +122,12 @@ def _merged(spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[object, str]]]:
-    """The searchable items in blocks of bounded size; NULL and short texts and exact repeats are left out."""
+    """The searchable items in blocks of bounded size; NULL and blank texts and exact repeats are left out."""
     rows = items.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string")).where(F.col(f"`{text_col}`").isNotNull())
     block, size = [], 0
     for key, text in rows.distinct().toLocalIterator():
         text = plain(text)
-        if len(text) >= MIN_CHARS:
+        if text:
             block.append((key, text))
             size += len(text)
             if size >= BLOCK_CHARS:

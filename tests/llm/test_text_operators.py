@@ -46,6 +46,15 @@ def test_passages_are_found_within_the_edit_budget_only(spark, no_docs):
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_passages_are_found_as_exact_whole_words(spark):
+    # Made-up questions and texts.
+    texts = ["Q: Who wrote\nHamlet? A", "Who wrote Hamlets?", "is 7 prime", "is 7 primes or this 7 prime", "this 7 prime is 7 prime"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "who wrote Hamlet?"), (2, "is 7 prime"), (3, " ")], "item_id bigint, text string")
+    assert sorted(map(tuple, decontamination.find_passages(docs, items).collect())) == [(0, 1, 0), (2, 2, 0), (4, 2, 0)]
+    assert sorted(r.doc_id for r in decontamination.without_passages(docs, items).collect()) == [1, 3]
+
+
 def test_closest_distance_by_brute_force():
     rng = random.Random(1)
     for _ in range(300):
