@@ -9,6 +9,11 @@ blocked, unless one is explicitly allowed, which takes precedence.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,7 @@ from paddock.llm.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>"
+ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.-]*://"
 REFRESH = r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>"
 
 
@@ -29,12 +35,27 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Relative targets as full addresses, seen from their source; malformed ones stay as they are."""
+
+    def full(source: str | None, target: str) -> str:
+        try:
+            return target if re.match(ABSOLUTE, target) else urljoin(source or "", target)
+        except ValueError:
+            return target
+
+    for batch in batches:
+        targets = map(full, batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(targets, pa.string())], ["source", "target"])
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(source, target) of the canonical links and refresh redirects in pages; targets without a host are left out."""
+    """(source, target) of the canonical links and refresh redirects in pages; relative targets are resolved, those without a host left out."""
     tags = F.array(F.regexp_extract(html_col, CANONICAL, 0), F.regexp_extract(html_col, REFRESH, 0))
     found = pages.select(F.col(url_col).alias("source"), F.explode(tags).alias("tag")).where("tag <> ''")
     target = F.regexp_extract("tag", r"(?i)(?:href=[\"']?|\burl=[\"']?)([^\"'\s>]+)", 1)
-    return found.select("source", target.alias("target")).where(F.contains("target", F.lit("://")))
+    found = found.select("source", target.alias("target")).where("target <> ''")
+    return found.mapInArrow(_resolved, "source string, target string").where(F.col("target").rlike(ABSOLUTE))
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

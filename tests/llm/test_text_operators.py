@@ -117,6 +117,14 @@ def test_token_counts_across_blocks_and_from_flat_files(spark, scratch):
     assert sorted((r.document, r.n_tokens) for r in counts) == [(0, 7), (1, 20), (2, 1)]
 
 
+def test_relative_links_are_resolved_against_their_page(spark):
+    targets = ["/en/page", "//other.org/x", "next", "HTTP://Abs.org/", "mailto:a@b.c", "//[bad"]
+    pages = [("https://a.org/b/c?q", f'<link rel="canonical" href="{t}">') for t in targets]
+    pages.append((None, '<meta http-equiv="refresh" content="0; url=/x">'))
+    got = url_filters.page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert [r.target for r in got] == ["https://a.org/en/page", "https://other.org/x", "https://a.org/b/next", "HTTP://Abs.org/"]
+
+
 def test_url_verdicts_spread_over_aliases(spark):
     pages = [
         (1, "http://a.bad.com/x?q"), (2, "https://mirror.org/x"), (3, "HTTP://Bad.com/ok/page#t"), (4, "https://old.org/"),
