@@ -30,7 +30,18 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Words never reach across white space, so a text is first cut there; the pieces repeat and are kept encoded.
 PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
-KEPT_PIECES = 400_000  # encoded pieces, words and tested pairs remembered per Python worker
+# Letters and digits that the pattern below knows, but the tokenizers library's older Unicode tables do not.
+NEWER = """
+    558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf 10940-10959
+    10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f 12475-1247f 12550-12686 16ea0-16eb8
+    16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128
+    1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed
+    1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e 2cea2-2cead 323b0-33479 3d000-3fc3f
+"""
+NEWER = re.compile("[" + "".join("-".join(chr(int(c, 16)) for c in r.split("-")) for r in NEWER.split()) + "]")
+
+KEPT_BYTES = 96 << 20  # memory for the encoded pieces that a Python worker remembers, and for the tested pairs
+ENTRY_BYTES = 200  # what an entry takes besides its key and value
 LONG_PIECE = 100  # longer pieces are not remembered
 LONG_TEXT = 1 << 20  # longer texts are encoded in slices of pieces
 NEVER = 1 << 62
@@ -43,35 +54,51 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class BytePairCodec:
-    """Encoder and decoder of one byte-level BPE tokenizer file (the JSON of ``tokenizers``)."""
+def _vocabulary(model: dict) -> dict[int, bytes]:
+    """The bytes of every token of the merge table, by id."""
+    symbols = _byte_of_symbol()
+    return {i: bytes(symbols[c] for c in t) for t, i in model["model"]["vocab"].items()}
+
+
+class Decoder:
+    """The texts of one tokenizer file's tokens; all that decoding needs."""
+
+    def __init__(self, spec: bytes):
+        model = json.loads(spec)
+        self.text_of = _vocabulary(model) | {t["id"]: t["content"].encode() for t in model["added_tokens"]}
+
+    def decode(self, ids: bytes) -> str:
+        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
+        return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+
+
+class Encoder:
+    """Encoder of one byte-level BPE tokenizer file (the JSON of ``tokenizers``)."""
 
     def __init__(self, spec: bytes, special: bool = True):
         model = json.loads(spec)
         symbols = _byte_of_symbol()
-        self.text_of = {i: bytes(symbols[c] for c in t) for t, i in model["model"]["vocab"].items()}
+        text_of = _vocabulary(model)
         added = {t["content"]: t["id"] for t in model["added_tokens"]}
-        ids = {t: i for i, t in self.text_of.items()}
+        ids = {t: i for i, t in text_of.items()}
         self.halves: dict[int, tuple[int, int, int]] = {}
         self.rank: dict[tuple[int, int], int] = {}
         for rank, merge in enumerate(model["model"]["merges"]):
             a, b = (ids[bytes(symbols[c] for c in t)] for t in (merge.split(" ") if isinstance(merge, str) else merge))
-            whole = ids[self.text_of[a] + self.text_of[b]]
+            whole = ids[text_of[a] + text_of[b]]
             if whole in self.halves:
                 raise ValueError("two merges make one token; its encodings are not unique by prefix")
             self.halves[whole], self.rank[a, b] = (a, b, rank), rank
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.edges: tuple[dict, dict] = ({}, {})
         self.ends = ahocorasick.Automaton()
-        for token, text in self.text_of.items():
+        for token, text in text_of.items():
             if token not in self.halves or self._borders_hold(*self.halves[token]):
                 self.ends.add_word(text.decode("latin-1"), (token, len(text)))
         self.ends.make_automaton()
-        self.text_of |= {i: t.encode() for t, i in added.items()}
         self.added = {t: np.array([i], "<u4").tobytes() for t, i in added.items()} if special else {}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
         self.pieces = _Remembered(self._encode_piece)
-        self.words = _Remembered(self._encode_word)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The symbols at one edge of a token while it is built, each with the rank of the merge that takes it in."""
@@ -107,9 +134,9 @@ class BytePairCodec:
                 continue
             before = last[end - size]
             if before is not None:
-                pair = (before, token)
+                pair = before << 32 | token
                 if pair not in fits:
-                    if len(fits) >= KEPT_PIECES:
+                    if len(fits) * ENTRY_BYTES >= KEPT_BYTES:
                         fits.clear()
                     fits[pair] = self._borders_hold(before, token)
                 if not fits[pair]:
@@ -124,7 +151,9 @@ class BytePairCodec:
         return np.array(out[::-1], "<u4").tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
-        return b"".join([self.words[w] for w in WORDS.findall(piece)])
+        shown = piece if piece.isascii() else NEWER.sub("\uffff", piece)  # a symbol
+        words = [piece[m.start() : m.end()] for m in WORDS.finditer(shown)]
+        return self._encode_word(piece) if len(words) == 1 else b"".join([self.pieces[w] for w in words])
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -137,37 +166,36 @@ class BytePairCodec:
             return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
         return b"".join(self.pieces[m.group()] for m in PIECES.finditer(text))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
-
 
 class _Remembered(dict):
-    """Results of a function by its argument, emptied when full."""
+    """Results of a function by its argument, emptied when they fill their memory."""
 
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.size = make, 0
 
     def __missing__(self, key: str) -> bytes:
         value = self.make(key)
         if len(key) <= LONG_PIECE:
-            if len(self) >= KEPT_PIECES:
+            self.size += ENTRY_BYTES + len(key) + len(value)
+            if self.size > KEPT_BYTES:
                 self.clear()
+                self.size = 0
             self[key] = value
         return value
 
 
-_codecs: dict[tuple[int, bool], BytePairCodec] = {}
+_coders: dict[tuple, Encoder | Decoder] = {}
 
 
-def worker_codec(spec: bytes, special: bool) -> BytePairCodec:
-    """The codec of this Python worker, kept from task to task."""
-    key = (hash(spec), special)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = BytePairCodec(spec, special)
-    return _codecs[key]
+def worker_coder(kind: type, spec: bytes, *options: bool) -> Encoder | Decoder:
+    """The encoder or decoder of this Python worker, kept from task to task."""
+    key = (kind, hash(spec), *options)
+    if key not in _coders:
+        for old in [k for k in _coders if k[0] is kind]:
+            del _coders[old]
+        _coders[key] = kind(spec, *options)
+    return _coders[key]
 
 
 def tokenizer_spec(path: str | None = None) -> bytes:
@@ -177,24 +205,35 @@ def tokenizer_spec(path: str | None = None) -> bytes:
 
 
 def encode_documents(
-    docs: DataFrame, spec: bytes, id_col: str = "doc_id", text_col: str = "text", special: bool = True
+    docs: DataFrame,
+    spec: bytes,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    special: bool = True,
+    decoded: bool = False,
 ) -> DataFrame:
     """(id, token_ids): every whole text as little-endian unsigned 32-bit ids.
 
     A NULL text encodes like an empty one, to no ids. Other columns are not read, repeated
     rows give repeated results, and no row is dropped. With ``special`` the strings of the
-    tokenizer's added tokens become those tokens, otherwise they are ordinary text.
+    tokenizer's added tokens become those tokens, otherwise they are ordinary text. With
+    ``decoded`` the ids are decoded again in the same step, into a column of that name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)  # one tokenizer file, of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(shared.value, special)
+        encode = worker_coder(Encoder, shared.value, special).encode
+        decode = worker_coder(Decoder, shared.value).decode if decoded else None
         for batch in batches:
-            ids = [codec.encode(t or "") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "token_ids"])
+            ids = [encode(t or "") for t in batch.column(1).to_pylist()]
+            columns, names = [batch.column(0), pa.array(ids, pa.binary())], ["id", "token_ids"]
+            if decode:
+                columns, names = [*columns, pa.array(map(decode, ids), pa.string())], [*names, "decoded"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    out = source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, token_ids binary")
+    made = "token_ids binary, decoded string" if decoded else "token_ids binary"
+    out = source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, {made}")
     return out.withColumnRenamed("id", id_col)
 
 
@@ -204,10 +243,10 @@ def decode_documents(encoded: DataFrame, spec: bytes, ids_col: str = "token_ids"
     rest = encoded.drop(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(shared.value, True)
+        decode = worker_coder(Decoder, shared.value).decode
         for batch in batches:
             at = batch.schema.get_field_index(ids_col)
-            texts = pa.array([codec.decode(i or b"") for i in batch.column(at).to_pylist()], pa.string())
+            texts = pa.array([decode(i or b"") for i in batch.column(at).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text_col])
 
     return rest.mapInArrow(run, rest.selectExpr("*", f"'' AS `{text_col}`").schema)
@@ -215,8 +254,7 @@ def decode_documents(encoded: DataFrame, spec: bytes, ids_col: str = "token_ids"
 
 def round_trip_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Per document the token count and digests of its ids and of the text decoded from them."""
-    spec = tokenizer_spec(tokenizer)
-    return decode_documents(encode_documents(docs, spec), spec).select(
+    return encode_documents(docs, tokenizer_spec(tokenizer), decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

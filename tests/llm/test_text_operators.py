@@ -72,16 +72,22 @@ def test_bpe_equals_the_tokenizers_library(docs, no_docs, texts):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    codec = bpe.BytePairCodec(bpe.tokenizer_spec())
+    encoder, decoder = bpe.Encoder(bpe.tokenizer_spec()), bpe.Decoder(bpe.tokenizer_spec())
     rng = random.Random(1)
     parts = ["a", "b", " ", "\n", "'s", "é", "1", "!", "<|endoftext|>", "the", "\x1c", "\x85", "aaaa", "日", "\r\n", "er"]
-    for text in ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(3000)] + ["ab" * 5000]:
+    made = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(3000)] + ["ab" * 5000]
+    newer = "\U00018e88\u8695"  # a letter that the library does not know as one, beside an older letter
+    points = [chr(c) for c in range(0x34000) if not 0xD800 <= c < 0xE000]
+    made += [newer, *("".join(rng.choices(points, k=8)) for _ in range(20_000))]
+    for text in made:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(codec.encode(text), "<u4").tolist() == ids
-        assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False)
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+        assert decoder.decode(encoder.encode(text)) == library.decode(ids, skip_special_tokens=False)
     spec = bpe.tokenizer_spec()
     decoded = bpe.decode_documents(bpe.encode_documents(docs, spec), spec).collect()
     assert {r.doc_id: r.decoded for r in decoded} == texts
+    at_once = bpe.encode_documents(docs, spec, decoded=True).collect()
+    assert sorted(map(tuple, at_once)) == sorted(map(tuple, decoded))
     assert bpe.encode_documents(no_docs, spec).count() == 0
 
 
