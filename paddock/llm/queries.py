@@ -1,17 +1,31 @@
 """The corpus operators applied to whole tables, each a function of (spark, tables_dir).
 
 ``tables_dir`` holds ``documents.parquet`` (doc_id, text, ...), ``benchmark.parquet``
-(item_id, text) and ``pages.parquet`` (page_id, url, html). Each function runs one operator
-with production parameters and returns one row per document or page: ids, counts and
-digests of what the operator made, for audits and comparisons between runs.
+(item_id, text), ``pages.parquet`` (page_id, url, html) and ``embeddings.parquet`` (vec_id,
+embedding). Each function runs one operator with production parameters and returns one row per
+document, page or vector: ids, counts and digests of what the operator made, for audits and
+comparisons between runs.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, decontamination, line_runs, packing, quality, repeated_bytes, repeated_passages, simhash
+from paddock.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    line_runs,
+    mixing,
+    packing,
+    quality,
+    repeated_bytes,
+    repeated_passages,
+    simhash,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +78,29 @@ def repeated_byte_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as packed training rows of 2,048 tokens."""
     return packing.pack_documents(_documents(spark, tables_dir), packing.load_ranks(), row_tokens=2048)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster of eight, its squared distance, the cluster's and the total inertia, and its centroid's digest."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    vectors = clustering.integer_vectors(rows, size=64, scale=1024)
+    start = clustering.starting_vectors(vectors, number=8, seed=3)
+    labels, centroids = clustering.cluster_vectors(vectors, start, rounds=10)
+    spread = dict(labels.groupBy("cluster").agg(F.try_sum("distance")).collect())
+    whole = None if None in spread.values() else sum(spread.values())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return labels.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        of_cluster([spread.get(c) for c in range(len(centroids))], "bigint").alias("cluster_inertia"),
+        F.lit(whole).cast("bigint").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document, the sources weighing 5, 2, 1, 5, 2, 1, ... by name."""
+    docs = _documents(spark, tables_dir)
+    return mixing.mix_sources(docs, mixing.repeating_weights(docs, [5, 2, 1]), most_copies=3)
