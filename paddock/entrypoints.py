@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, RESULTS
 from paddock.functions.expressions import load_time_literal
 from paddock.operators.tables import overwrite_partitions, read_table, reset_layer, table_exists
-from paddock.plans import analytics, audits, published, quality, reports
+from paddock.plans import analytics, audits, history, names, pace, published, quality, reports, strength
 from paddock.plans.ingest import dedupe_results as _dedupe_results
 from paddock.plans.marts import constructor_standings as _constructor_standings
 from paddock.plans.marts import driver_standings as _driver_standings
@@ -517,6 +517,42 @@ def lap_time_percentiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.lap_time_percentiles(_processed(spark, feeds_dir, "lap_times"), _processed(spark, feeds_dir, "races"))
 
 
+# ---------------------------------------------------------------- drivers, form and pace
+
+
+def driver_strength(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each driver's own strength, told apart from that of their teams."""
+    return strength.driver_strength(_processed(spark, feeds_dir, "results"), _processed(spark, feeds_dir, "races"))
+
+
+def driver_name_variants(spark: SparkSession, feeds_dir: str, max_edits: int = 2) -> DataFrame:
+    """Drivers whose name may be another driver's name spelt differently, with the closest one."""
+    return names.driver_name_variants(_processed(spark, feeds_dir, "drivers"), max_edits)
+
+
+def dimension_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store every version of the snapshot tables; each result with the driver and team values of its race date."""
+    wh = warehouse_for(spark, feeds_dir, tag="-history")
+    versions = history.store_versions(spark, wh, {t: _feed(spark, feeds_dir, BY_TABLE[t].feed) for t in history.SNAPSHOTS})
+    races = _processed(spark, feeds_dir, "races")
+    return history.results_as_of_race_day(_processed(spark, feeds_dir, "results"), versions, races)
+
+
+def scoring_streaks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each driver's longest run of consecutive top-ten finishes."""
+    return pace.scoring_streaks(_processed(spark, feeds_dir, "results"), _processed(spark, feeds_dir, "races"))
+
+
+def stint_pace(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How each driver's lap times change within every stint between pit stops."""
+    return pace.stint_pace(_processed(spark, feeds_dir, "lap_times"), _processed(spark, feeds_dir, "pit_stops"))
+
+
+def neutralised_laps(spark: SparkSession, feeds_dir: str, slowdown: float = 1.2) -> DataFrame:
+    """The field's median time on every lap, and the laps on which the whole field was slow."""
+    return pace.neutralised_laps(_processed(spark, feeds_dir, "lap_times"), slowdown)
+
+
 # ---------------------------------------------------------------- quality
 
 

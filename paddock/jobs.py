@@ -45,6 +45,12 @@ JOBS = {
     "retirement_causes": q.retirement_causes,
     "reload_drop": q.reload_drop,
     "publish_sql_tables": q.publish_sql_tables,
+    "driver_strength": q.driver_strength,
+    "driver_name_variants": q.driver_name_variants,
+    "dimension_history": q.dimension_history,
+    "scoring_streaks": q.scoring_streaks,
+    "stint_pace": q.stint_pace,
+    "neutralised_laps": q.neutralised_laps,
     "driver_career_summary": q.driver_career_summary,
     "points_progression": q.points_progression,
     "grid_vs_finish": q.grid_vs_finish,
