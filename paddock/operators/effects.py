@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import shared_folder
+from paddock.operators.tables import RoundCopy
 
 TOLERANCE = 1e-9
 RESTARTS = 20
@@ -37,13 +37,12 @@ def two_way_effects(rows: DataFrame, left: Sequence[str], right: Sequence[str],
     unique, and each equals the sum of its rows' errors. The search stops when the residual of the
     system, computed anew from the effects, is below 1e-9 of its start.
     """
-    shared_folder(rows.sparkSession)
     pairs = rows.select(F.struct(*left).alias("left"), F.struct(*right).alias("right"), F.col(value).cast("double").alias("value"))
-    pairs = pairs.groupBy("left", "right").agg(F.count("*").alias("n"), F.sum("value").alias("total")).checkpoint()
+    pairs = RoundCopy().write(pairs.groupBy("left", "right").agg(F.count("*").alias("n"), F.sum("value").alias("total")))
 
     def partners(side: str) -> DataFrame:
         sums = pairs.groupBy(side).agg(F.sum("n").alias("results"), F.sum("total").alias("total"))
-        return sums.withColumn("weight", F.col("results") + F.lit(1.0)).checkpoint()
+        return RoundCopy().write(sums.withColumn("weight", F.col("results") + F.lit(1.0)))
 
     lefts, rights = partners("left"), partners("right")
     share = pairs.join(rights.select("right", (F.col("total") / F.col("weight")).alias("share")), "right")
@@ -51,19 +50,18 @@ def two_way_effects(rows: DataFrame, left: Sequence[str], right: Sequence[str],
     state = lefts.join(share, "left").select(
         "left", "results", "weight", (F.col("total") - F.col("share")).alias("goal"), F.lit(0.0).alias("effect")
     )
-    first = None
+    first, kept = None, RoundCopy()
     for _ in range(RESTARTS):
         state = state.join(_applied(state, pairs, rights, "effect"), "left")
         rest = F.col("goal") - F.col("applied")
-        state = state.select(
-            "left", "results", "weight", "goal", "effect", rest.alias("rest"), (rest / F.col("weight")).alias("step")
-        ).checkpoint()
+        step = (rest / F.col("weight")).alias("step")
+        state = kept.write(state.select("left", "results", "weight", "goal", "effect", rest.alias("rest"), step))
         size = state.agg(F.sum(F.col("rest") ** 2 / F.col("weight"))).first()[0] or 0.0
         first = size if first is None else first
         if size <= TOLERANCE**2 * first:
             break
         while size > (TOLERANCE / 10) ** 2 * first:
-            state = state.join(_applied(state, pairs, rights, "step"), "left").checkpoint()
+            state = kept.write(state.join(_applied(state, pairs, rights, "step"), "left"))
             apart, mixed, square, size = state.agg(
                 F.sum(F.col("step") * F.col("applied")),
                 F.sum(F.col("rest") * F.col("applied") / F.col("weight")),

@@ -47,6 +47,13 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def path_summary(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Files and bytes under a path, and when the path itself last changed (milliseconds)."""
+    fs, p = _fs_path(spark, path)
+    under = fs.getContentSummary(p)
+    return under.getFileCount(), under.getLength(), fs.getFileStatus(p).getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (parents included)."""
     fs, p = _fs_path(spark, path)
@@ -110,6 +117,25 @@ def shared_root(spark: SparkSession) -> str:
     return (spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)).rstrip("/")
 
 
+class RoundCopy:
+    """The result of an iteration's round, written to the shared folder and read back; the round before is removed.
+
+    Like a checkpoint this ends the lineage. Unlike one it also forgets the old plan's size
+    estimate, which would multiply with every join of the iteration.
+    """
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self._path
+        self._path = new_scratch_path(spark, shared_folder(spark))
+        df.write.parquet(self._path)
+        if before:
+            remove_scratch_path(spark, before)
+        return spark.read.schema(df.schema).parquet(self._path)
+
+
 # ---------------------------------------------------------------- reads
 
 

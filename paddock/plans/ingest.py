@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock.feeds import ALL_FEEDS, DRIVERS, PROCESSED_DDL, RACES, RESULTS, SNAPSHOT, FeedSpec
 from paddock.functions.expressions import full_name, start_timestamp, whole_number
 from paddock.operators.conform import add_audit_columns, first_per_key
-from paddock.operators.tables import overwrite_partitions, path_exists, write_snapshot
+from paddock.operators.tables import empty_partition, overwrite_partitions, path_exists, write_snapshot
 from paddock.operators.upsert import merge_all_columns
 from paddock.plans.warehouse import Warehouse, row_count
 
@@ -99,7 +99,11 @@ def quarantine_drop(spark: SparkSession, wh: Warehouse, source, file_date: str)
         return df if df is not None else source.spark.createDataFrame([], spec.schema + ", file_date STRING")
 
     bad = quarantine_results(rows(RESULTS), rows(RACES), rows(CIRCUITS), rows(DRIVERS), rows(CONSTRUCTORS))
-    overwrite_partitions(bad, wh.path("processed", "results_quarantine"), "file_date")
+    path = wh.path("processed", "results_quarantine")
+    if path_exists(spark, f"{path}/file_date={file_date}") and bad.isEmpty():
+        empty_partition(bad, path, "file_date", file_date)  # the drop was corrected
+    else:
+        overwrite_partitions(bad, path, "file_date")
 
 
 def ingest_batch(spark: SparkSession, wh: Warehouse, source, file_date: str, load_time: datetime | None = None) -> DataFrame:

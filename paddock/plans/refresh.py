@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,12 @@ def run_step(
 ) -> None:
     if step.startswith("ingest_"):
         spec = next(s for s in ALL_FEEDS if f"ingest_{s.table}" == step)
-        if spec is RESULTS and source.has(RESULTS, file_date):
-            quarantine_drop(spark, wh, source, file_date)  # before the load, so a rejected drop has one too
-        ingest_feed(spark, wh, spec, source.read(spec, file_date), load_time, again, file_date)
+        rows = source.read(spec, file_date)
+        with ThreadPoolExecutor(1) as beside:  # a drop that the load rejects has its quarantine too
+            checks = [beside.submit(quarantine_drop, spark, wh, source, file_date)] if spec is RESULTS and rows is not None else []
+            ingest_feed(spark, wh, spec, rows, load_time, again, file_date)
+        for check in checks:
+            check.result()
     elif not source.has(RESULTS, file_date):
         return  # the drop wrote no results rows, so no mart row changes
     elif step == "race_results":
@@ -75,6 +79,54 @@ WAVES = (
 )
 
 
+@dataclass
+class _DropRun:
+    """One drop on its way through the waves; steps in ``done`` are skipped, new ones recorded there."""
+
+    spark: SparkSession
+    wh: Warehouse
+    source: object
+    file_date: str
+    steps: tuple[str, ...]
+    done: set
+    on_step: Callable[[str, str], None] | None = None
+    parallel: int = 8
+    again: bool = False
+    load_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+
+    def _step(self, step: str) -> str:
+        # Job descriptions are thread-local: every Spark job of this step carries its name.
+        self.spark.sparkContext.setJobDescription(f"paddock {self.file_date} {step}")
+        run_step(self.spark, self.wh, self.source, self.file_date, step, self.load_time, self.again)
+        _record(self.spark, self.wh, self.file_date, step)
+        return step
+
+    def wave(self, wave: tuple[str, ...]) -> None:
+        todo = [s for s in wave if s in self.steps and (self.file_date, s) not in self.done]
+        if not todo:
+            return
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallel, len(todo)))) as pool:
+            futures = [pool.submit(self._step, s) for s in todo]
+            errors = []
+            for f in futures:
+                try:
+                    step = f.result()
+                except Exception as e:  # collect, then raise the first after the wave
+                    errors.append(e)
+                    continue
+                self.done.add((self.file_date, step))
+                if self.on_step:
+                    self.on_step(self.file_date, step)
+        if errors:
+            raise errors[0]
+
+    def finish(self) -> None:
+        """The last wave, and the mark of a drop whose every step is applied."""
+        self.wave(WAVES[-1])
+        if all((self.file_date, s) in self.done for s in STEPS):
+            _record(self.spark, self.wh, self.file_date, DROP_APPLIED)
+
+
 def apply_drop(
     spark: SparkSession,
     wh: Warehouse,
@@ -92,35 +144,10 @@ def apply_drop(
     wave finished; steps recorded before stay recorded, so a rerun resumes after them.
     """
     done = applied_steps(spark, wh) if done is None else done
-    load_time = datetime.now(timezone.utc)
-
-    def one(step: str) -> str:
-        # Job descriptions are thread-local: every Spark job of this step carries its name.
-        spark.sparkContext.setJobDescription(f"paddock {file_date} {step}")
-        run_step(spark, wh, source, file_date, step, load_time, again)
-        _record(spark, wh, file_date, step)
-        return step
-
-    for wave in WAVES:
-        todo = [s for s in wave if s in steps and (file_date, s) not in done]
-        if not todo:
-            continue
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
-            futures = [pool.submit(one, s) for s in todo]
-            errors = []
-            for f in futures:
-                try:
-                    step = f.result()
-                except Exception as e:  # collect, then raise the first after the wave
-                    errors.append(e)
-                    continue
-                done.add((file_date, step))
-                if on_step:
-                    on_step(file_date, step)
-        if errors:
-            raise errors[0]
-    if all((file_date, s) in done for s in STEPS):
-        _record(spark, wh, file_date, DROP_APPLIED)
+    run = _DropRun(spark, wh, source, file_date, steps, done, on_step, parallel, again)
+    for wave in WAVES[:-1]:
+        run.wave(wave)
+    run.finish()
 
 
 def reload_drop(spark: SparkSession, wh: Warehouse, source, file_date: str) -> None:
@@ -144,15 +171,27 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Apply every drop (up to ``until``) in date order, resuming after a stop.
 
+    A drop's standings only read the race results, so the next drop's feeds load beside them; its own
+    race results wait until they are done.
+
     Returns one row per stored table with its final row count.
     """
     for layer in ("raw", "processed", "presentation"):
         create_layer(spark, f"{layer}_{_tag(wh)}", f"{wh.root.rstrip('/')}/{layer}")
     done = applied_steps(spark, wh)
-    for file_date in source.drops():
-        if until is not None and file_date > until:
-            break
-        apply_drop(spark, wh, source, file_date, steps, done, on_step)
+    with ThreadPoolExecutor(1) as beside:
+        standings = None
+        for file_date in source.drops():
+            if until is not None and file_date > until:
+                break
+            run = _DropRun(spark, wh, source, file_date, steps, done, on_step)
+            run.wave(WAVES[0])
+            if standings:
+                standings.result()
+            run.wave(WAVES[1])
+            standings = beside.submit(run.finish)
+        if standings:
+            standings.result()
     return warehouse_counts(spark, wh)
 
 

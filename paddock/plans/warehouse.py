@@ -32,6 +32,7 @@ from paddock.operators.tables import (
     list_files,
     new_scratch_path,
     path_exists,
+    path_summary,
     read_lines,
     read_table,
     shared_root,
@@ -40,6 +41,8 @@ from paddock.operators.tables import (
 )
 from paddock.operators.upsert import TableLayout, partition_filter
 
+_FOUND: dict[tuple, tuple] = {}  # lasting warehouses of this process, each with a glance at its feed files
+
 BUCKET_COL = "_bucket"
 DEFAULT_RACES_PER_BUCKET = 128
 
@@ -185,6 +188,18 @@ def lasting_warehouse(
     or went away, or a new one adds to an applied drop, a new warehouse begins.
     """
     notes = f"{shared_root(spark)}/paddock/{_key(feeds_dir, races_per_bucket)}{tag}-inputs"
+    glance = _glance(spark, feeds_dir)
+    if _FOUND.get(notes, (None,))[0] != glance:
+        _FOUND[notes] = glance, _find_lasting(spark, feeds_dir, races_per_bucket, tag, notes)
+    return _FOUND[notes][1]
+
+
+def _glance(spark: SparkSession, feeds_dir: str) -> list[tuple[int, int, int]]:
+    """Each feed's number of files, bytes and time of change: enough to see that nothing happened since the last look."""
+    return [path_summary(spark, path) for path in _feed_paths(spark, feeds_dir)]
+
+
+def _find_lasting(spark: SparkSession, feeds_dir: str, races_per_bucket: int, tag: str, notes: str) -> Warehouse:
     files = _feed_files(spark, feeds_dir)
     latest, state = _file_state(files)
     earlier = list_files(spark, notes)
