@@ -3,8 +3,8 @@
 The edges are rewritten by alternating "large star" and "small star" steps until every
 node points straight at the smallest node of its component. A step needs only each node's
 smallest neighbour, which is a partial aggregate, so a hub with millions of neighbours
-never gathers in one task. Each round is checkpointed: lineage stays short, and a lost
-executor costs at most one round.
+never gathers in one task. Each round is written to the shared folder: lineage stays short, and
+a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import shared_folder
+from paddock.operators.tables import RoundCopy
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``component`` is the smallest node reachable. NULL ends, self loops and repeated
     edges are ignored; a node without any other edge is not listed.
     """
-    shared_folder(edges.sparkSession)
+    kept = RoundCopy()
     a, b = F.col(left), F.col(right)
     now = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    now, before = now.checkpoint(), None
+    now, before = kept.write(now), None
     while True:
         state = now.agg(F.count("high"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
@@ -52,4 +52,4 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
                 now.select("low", "low").distinct()
             )
         before = state
-        now = _small_star(_large_star(now)).checkpoint()
+        now = kept.write(_small_star(_large_star(now)))

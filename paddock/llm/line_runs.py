@@ -103,16 +103,18 @@ def without_repeated_runs(
     runs = repeated_runs(docs, min_lines, min_words, id_col, text_col)
     removed = runs.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_removed"))
     rest = docs.drop("n_lines", "n_removed")
-    joined = rest.join(removed, rest[id_col] == removed["_id"], "left")
-    lines = F.split(F.col(f"`{text_col}`"), "\n")
+    # The documents' columns travel as one, so that none can clash with those added here.
+    row = F.struct(*(F.col(f"`{c}`") for c in rest.columns)).alias("row")
+    joined = rest.select(row).join(removed, F.col(f"row.`{id_col}`") == F.col("_id"), "left")
+    lines = F.split(F.col(f"row.`{text_col}`"), "\n")
     joined = joined.withColumn("_lines", lines).withColumn("_filled", _filled(F.col("_lines")))
     gone = F.transform("_removed", lambda i: F.get(F.col("_filled"), i))
     every = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(every, gone), lambda i: F.get(F.col("_lines"), i))
     columns = [
-        F.when(F.col("_removed").isNull(), F.col(f"`{c}`")).otherwise(F.array_join(kept, "\n")).alias(c)
+        F.when(F.col("_removed").isNull(), F.col(f"row.`{c}`")).otherwise(F.array_join(kept, "\n")).alias(c)
         if c == text_col
-        else F.col(f"`{c}`")
+        else F.col(f"row.`{c}`").alias(c)
         for c in rest.columns
     ]
     return joined.select(

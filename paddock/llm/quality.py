@@ -50,8 +50,8 @@ def line_passes(line: Column) -> Column:
     symbols = _count_of(line, SYMBOLS) + F.length(line) - F.length(F.replace(line, F.lit("!!"), F.lit("!")))
     menu = F.length(line) - F.length(F.regexp_replace(line, MENU, ""))
     return (
-        (symbols * 100 <= n_words * MAX_SYMBOL_PERCENT)
-        & ~((menu >= 2) & (menu * 4 >= n_words))
+        (symbols.cast("bigint") * 100 <= n_words.cast("bigint") * MAX_SYMBOL_PERCENT)
+        & ~((menu >= 2) & (menu.cast("bigint") * 4 >= n_words))
         & ~((n_words <= 12) & F.lower(line).rlike(BOILERPLATE))
     )
 
@@ -120,12 +120,13 @@ def _measured(docs: DataFrame, text_col: str) -> DataFrame:
         (F.size("with_word") - F.size(F.array_distinct("with_word"))).alias("n_dup_lines"),
         F.coalesce(_repeated_words(F.col("windows")), F.lit(0)).alias("n_repeat_words"),
     )
-    left = F.length(F.translate("clean_text", BLANKS, ""))
+    rows = rows.withColumns({c: F.col(c).cast("bigint") for c in COUNTS})  # percentages of long texts exceed 32 bits
+    left = F.length(F.translate("clean_text", BLANKS, "")).cast("bigint")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return rows.select(
         "row",
         "clean_text",
-        *(F.col(c).cast("bigint").alias(c) for c in COUNTS),
+        *COUNTS,
         failed.alias("base_failed"),
         (~failed & (left * 100 >= F.col("word_chars") * MIN_KEPT_PERCENT)).alias("kept"),
     )

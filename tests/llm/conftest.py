@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-COLUMNS = "doc_id bigint, text string, id string, start int, kept boolean"  # the last three clash with inner names
+COLUMNS = "doc_id bigint, text string, id string, start int, kept boolean, _lines int, _removed int"  # all but two clash with inner names
 
 
 def made_up_rows(seed: int = 5) -> list[tuple]:
@@ -18,7 +18,7 @@ def made_up_rows(seed: int = 5) -> list[tuple]:
     texts = [None, "", " \n\t ", "kurz", "a b", "ab " * 300, "xyzxyzqw " * 60, shared, f"{shared}\n{sentence(40)}", shared]
     texts += [f"{sentence(60)}\n{shared[: 40 * i]}\n{sentence(20)}" for i in range(1, 12)]
     texts += [sentence(3000), sentence(70), texts[8].replace("ja", "nu", 1)]
-    return [(i, t, "x", None, None) for i, t in enumerate(texts)]
+    return [(i, t, "x", None, None, 1, 2) for i, t in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")
