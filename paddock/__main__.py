@@ -1,7 +1,7 @@
 """Command line for scheduled runs (``spark-submit -m paddock ...`` or ``python -m paddock ...``).
 
     refresh  --warehouse ROOT (--feeds DIR | --landing ROOT) [--races-per-bucket N]
-             apply every drop not yet applied, in date order, and print the table counts
+             apply every drop not yet applied, in date order, register the tables for SQL, and print their counts
     reload   DATE --warehouse ROOT (--feeds DIR | --landing ROOT) [--races-per-bucket N]
              apply one drop again, as after a corrected delivery under an old date
     report   NAME --feeds DIR --output PATH
@@ -9,6 +9,8 @@
     stream   FEED --landing ROOT --warehouse ROOT --checkpoint DIR
              upsert the fact files that arrived since the last run (results, pit_stops, ...)
 
+refresh, reload and stream take --data-source TEXT, which is written to every row they load, and
+--database-prefix TEXT for the databases <prefix>processed and <prefix>presentation.
 The Spark session comes from the submitting environment; set spark.checkpoint.dir to a
 shared folder.
 """
@@ -22,6 +24,7 @@ from pyspark.sql import SparkSession
 
 from paddock.feeds import BY_TABLE, UPSERT
 from paddock.jobs import JOBS
+from paddock.plans.published import publish_processed, publish_tables
 from paddock.plans.refresh import applied_drops, refresh_warehouse, reload_drop, warehouse_counts
 from paddock.plans.warehouse import DEFAULT_RACES_PER_BUCKET, Warehouse
 from paddock.sources.drops import FeedTables, LandingFolders
@@ -39,8 +42,6 @@ def _parser() -> argparse.ArgumentParser:
         src = r.add_mutually_exclusive_group(required=True)
         src.add_argument("--feeds", help="folder of <feed>.parquet tables with file_date")
         src.add_argument("--landing", help="landing root with one folder per drop")
-        r.add_argument("--races-per-bucket", type=int, default=DEFAULT_RACES_PER_BUCKET)
-        r.add_argument("--data-source", default="")
     q = sub.add_parser("report", help="run one named job or report")
     q.add_argument("name")
     q.add_argument("--feeds", required=True)
@@ -50,15 +51,19 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--landing", required=True)
     s.add_argument("--warehouse", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--races-per-bucket", type=int, default=DEFAULT_RACES_PER_BUCKET)
+    for load in (refresh, reload, s):
+        load.add_argument("--races-per-bucket", type=int, default=DEFAULT_RACES_PER_BUCKET)
+        load.add_argument("--data-source", default="")
+        load.add_argument("--database-prefix", default="")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"paddock-{args.command}").getOrCreate()
-    if args.command in ("refresh", "reload"):
+    if args.command != "report":
         wh = Warehouse(root=args.warehouse, races_per_bucket=args.races_per_bucket, data_source=args.data_source)
+    if args.command in ("refresh", "reload"):
         source = FeedTables(spark, args.feeds) if args.feeds else LandingFolders(spark, args.landing)
         if args.command == "reload":
             if args.file_date not in applied_drops(spark, wh):
@@ -68,14 +73,15 @@ def main(argv: list[str] | None = None) -> int:
             warehouse_counts(spark, wh).show(truncate=False)
         else:
             refresh_warehouse(spark, wh, source).show(truncate=False)
+        publish_tables(spark, wh, args.database_prefix)
     elif args.command == "report":
         if args.name not in JOBS:
             print(f"unknown job: {args.name}", file=sys.stderr)
             return 2
         JOBS[args.name](spark, args.feeds).write.mode("overwrite").parquet(args.output)
     else:
-        wh = Warehouse(root=args.warehouse, races_per_bucket=args.races_per_bucket)
         ingest_new_files(spark, BY_TABLE[args.feed], args.landing, wh, args.checkpoint)
+        publish_processed(spark, wh, args.feed, args.database_prefix)
         wh.processed(spark, args.feed).groupBy().count().show()
     return 0
 

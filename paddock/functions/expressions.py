@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 START_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 
 # A qualifying session time: minutes, ':', two second digits below 60, '.', three millisecond digits.
-SESSION_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+SESSION_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def full_name(forename: Column | str, surname: Column | str) -> Column:
