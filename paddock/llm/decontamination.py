@@ -4,12 +4,13 @@ An item of n characters may differ in up to n / ``CHARS_PER_ERROR`` edits. Cut i
 piece more than that, an edited copy still holds at least one piece unchanged (pigeonhole).
 One automaton finds all pieces of all items in a single pass over a text, and around each
 hit the item's true edit distance is computed with bit-parallel columns (Myers), so common
-phrases that only share a piece are let go. Items under ``MIN_CHARS`` have no edit budget:
-they are found as exact copies that start and end with whole words. Short items that are
-common phrases also occur in clean text; callers who want to keep it leave them out.
+phrases that only share a piece are let go. Items too short for an edit are found as exact
+copies that start and end with whole words. Short items that are common phrases also occur in
+clean text; callers who want to keep it leave them out.
 
 The benchmark is the fixed side. It is read in blocks of bounded size, each sent to the
-tasks and run over all documents, so a large benchmark means more passes, not more memory.
+tasks and run over all documents. A pass is finished before the next block is sent, so a large
+benchmark means more passes, not more memory.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from paddock.llm.storage import stored
+
 CHARS_PER_ERROR = 20
-MIN_CHARS = 40  # shorter items are only found unchanged
 BLOCK_CHARS = 4_000_000  # of items in one pass over the documents
 
 
@@ -70,7 +72,7 @@ class PassageFinder:
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for key, text in items:
-            budget = len(text) // CHARS_PER_ERROR if len(text) >= MIN_CHARS else 0
+            budget = len(text) // CHARS_PER_ERROR
             places: dict[str, int] = {}
             for i, char in enumerate(text):
                 places[char] = places.get(char, 0) | 1 << i
@@ -93,7 +95,7 @@ class PassageFinder:
         found = []
         for item, at in starts.items():
             key, size, budget, places = self.items[item]
-            if size < MIN_CHARS:
+            if not budget:
                 at = [s for s in at if whole_words(text, s, s + size)]
             best = budget + 1
             for low, high in _merged([(max(0, s - budget), s + size + budget) for s in at]):
@@ -165,7 +167,9 @@ def find_passages(
 
     found = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items, item_col, "text"):
-        found = found.union(source.mapInArrow(finder(docs.sparkSession.sparkContext.broadcast(block)), schema))
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        found = found.union(stored(source.mapInArrow(finder(shared), schema)))
+        shared.destroy()
     return found
 
 
@@ -182,6 +186,11 @@ def without_passages(docs: DataFrame, items: DataFrame, text_col: str = "text",
 
         return run
 
+    shared = None
     for block in item_blocks(items, item_col, "text"):
-        docs = docs.mapInArrow(keeper(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
+        if shared:
+            docs = stored(docs)
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        docs = docs.mapInArrow(keeper(shared), docs.schema)
     return docs

@@ -55,6 +55,25 @@ def test_short_passages_are_found_as_exact_whole_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_passages(docs, items).collect()) == [1, 3]
 
 
+def test_one_edit_from_twenty_characters_on(spark):
+    # Made-up questions.
+    docs = spark.createDataFrame([(1, "x how old is the oldest treee? y"), (2, "how old is the ollest treee?")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "How old is the oldest tree?")], "item_id int, text string")
+    assert sorted(map(tuple, decontamination.find_passages(docs, items).collect())) == [(1, 1, 1)]
+
+
+def test_items_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 50)
+    texts = [" ".join(f"{w}{i}" for w in ("alpha", "beta", "gamma", "delta", "omega")) for i in range(9)]
+    docs = spark.createDataFrame([(i, f"{t} and more" if i % 2 else "clean") for i, t in enumerate(texts)], "doc_id int, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    kept = decontamination.without_passages(docs, items)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1  # one block at a time
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, 6, 8]
+    found = decontamination.find_passages(docs, items).where("distance = 0").collect()
+    assert sorted(map(tuple, found)) == [(i, i, 0) for i in (1, 3, 5, 7)]
+
+
 def test_closest_distance_by_brute_force():
     rng = random.Random(1)
     for _ in range(300):
