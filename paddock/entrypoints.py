@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, RESULTS
 from paddock.functions.expressions import load_time_literal
 from paddock.operators.tables import overwrite_partitions, read_table, reset_layer, table_exists
-from paddock.plans import analytics, audits, history, names, pace, published, quality, reports, strength
+from paddock.plans import analytics, audits, forecast, history, names, pace, published, quality, reports, strength
 from paddock.plans.ingest import dedupe_results as _dedupe_results
 from paddock.plans.marts import constructor_standings as _constructor_standings
 from paddock.plans.marts import driver_standings as _driver_standings
@@ -525,6 +525,11 @@ def driver_strength(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return strength.driver_strength(_processed(spark, feeds_dir, "results"), _processed(spark, feeds_dir, "races"))
 
 
+def title_forecast(spark: SparkSession, feeds_dir: str, season: int = 2021) -> DataFrame:
+    """Every driver's chance of winning the unfinished season, and of a top-three place."""
+    return forecast.title_forecast(_processed(spark, feeds_dir, "results"), _processed(spark, feeds_dir, "races"), season)
+
+
 def driver_name_variants(spark: SparkSession, feeds_dir: str, max_edits: int = 2) -> DataFrame:
     """Drivers whose name may be another driver's name spelt differently, with the closest one."""
     return names.driver_name_variants(_processed(spark, feeds_dir, "drivers"), max_edits)

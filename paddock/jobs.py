@@ -46,6 +46,7 @@ JOBS = {
     "reload_drop": q.reload_drop,
     "publish_sql_tables": q.publish_sql_tables,
     "driver_strength": q.driver_strength,
+    "title_forecast": q.title_forecast,
     "driver_name_variants": q.driver_name_variants,
     "dimension_history": q.dimension_history,
     "scoring_streaks": q.scoring_streaks,
