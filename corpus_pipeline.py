@@ -2,7 +2,7 @@
 
 Each stage is a function of (spark, documents, tables_dir); what it returns is written to the
 cluster's shared folder and read back for the next one, so a lost executor or a stopped
-run costs one stage at most. Every stage returns the columns of the documents, except the
+run costs one stage at most. A stage's files go once the next one is stored. Every stage returns the columns of the documents, except the
 last, which returns each document's token ids.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import bpe, decontamination, line_runs, quality, simhash
-from paddock.llm.storage import stored
+from paddock.operators.tables import RoundCopy
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -58,6 +58,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    kept = RoundCopy()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir))
+        docs = kept.write(stage(spark, docs, tables_dir))
     return docs
