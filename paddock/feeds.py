@@ -180,9 +180,7 @@ QUALIFYING = FeedSpec(
 
 # Load order of one drop: the four snapshot dimensions, then the four fact feeds.
 ALL_FEEDS = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
-FACT_FEEDS = tuple(s for s in ALL_FEEDS if s.load == UPSERT)
 BY_TABLE = {s.table: s for s in ALL_FEEDS}
-BY_FEED = {s.feed: s for s in ALL_FEEDS}
 
 # Processed-table schemas, in column order (audit columns last).
 AUDIT_DDL = "data_source STRING, file_date STRING, ingestion_date TIMESTAMP"

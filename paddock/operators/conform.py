@@ -1,4 +1,4 @@
-"""Conforming operators: renames, audit columns and deterministic dedupe."""
+"""Conforming operators: audit columns and deterministic dedupe."""
 
 from __future__ import annotations
 
@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 from paddock.functions.expressions import load_time_literal
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns present in ``mapping``; others keep their names."""
-    present = {k: v for k, v in mapping.items() if k in df.columns and k != v}
-    return df.withColumnsRenamed(present) if present else df
-
-
 def add_audit_columns(
     df: DataFrame,
     data_source: str = "",
@@ -27,11 +21,6 @@ def add_audit_columns(
     return df.withColumns({"data_source": F.lit(data_source), stamp_column: load_time_literal(load_time)})
 
 
-def columns_last(df: DataFrame, column: str) -> DataFrame:
-    """Move one column to the end (the position a positional partition insert expects)."""
-    return df.select(*[c for c in df.columns if c != column], column)
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key (NULLs group together): the lowest non-NULL ``order`` value wins.
 

@@ -23,15 +23,6 @@ REFERENCES = {
     "circuitId": CIRCUITS,
 }
 
-QUARANTINE_REASONS = (
-    "null_key",
-    "unknown_race",
-    "unknown_circuit",
-    "unknown_driver",
-    "unknown_constructor",
-    "fractional_points",
-)
-
 
 def _ids(feed: DataFrame, column: str, flag: str) -> DataFrame:
     return feed.where(F.col(column).isNotNull()).select("file_date", column).distinct().withColumn(flag, F.lit(True))

@@ -9,24 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:
-    """A CSV file, or a folder of CSV parts, under a declared schema."""
-    return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
-
-
-def scan_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One JSON object per line (nested objects follow the declared struct types)."""
-    return spark.read.schema(schema).json(path)
-
-
-def scan_json_multiline(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """JSON documents spanning many lines (one document or array per file).
+def scan_landing(spark: SparkSession, path: str, schema: str, fmt: str, options: dict) -> DataFrame:
+    """Read a landing file or folder in the given format with the feed's options.
 
-    A multi-line file cannot be split, so parallelism comes from the number of files.
+    A multi-line JSON file cannot be split, so parallelism comes from the number of files.
     """
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
-
-
-def scan_landing(spark: SparkSession, path: str, schema: str, fmt: str, options: dict) -> DataFrame:
-    """Read a landing file or folder in the given format with the feed's options."""
     return spark.read.schema(schema).options(**options).format(fmt).load(path)
