@@ -4,12 +4,14 @@
              apply every drop not yet applied, in date order, register the tables for SQL, and print their counts
     reload   DATE --warehouse ROOT (--feeds DIR | --landing ROOT) [--races-per-bucket N]
              apply one drop again, as after a corrected delivery under an old date
+    withdraw DATE --warehouse ROOT (--feeds DIR | --landing ROOT) [--races-per-bucket N]
+             take one faulty drop out again, as if it had never arrived
     report   NAME --feeds DIR --output PATH
              run one named job or report over the feed tables and write it as Parquet
     stream   FEED --landing ROOT --warehouse ROOT --checkpoint DIR
              upsert the fact files that arrived since the last run (results, pit_stops, ...)
 
-refresh, reload and stream take --data-source TEXT, which is written to every row they load, and
+refresh, reload, withdraw and stream take --data-source TEXT, which is written to every row they load, and
 --database-prefix TEXT for the databases <prefix>processed and <prefix>presentation.
 The Spark session comes from the submitting environment; set spark.checkpoint.dir to a
 shared folder.
@@ -27,6 +29,7 @@ from paddock.jobs import JOBS
 from paddock.plans.published import publish_processed, publish_tables
 from paddock.plans.refresh import applied_drops, refresh_warehouse, reload_drop, warehouse_counts
 from paddock.plans.warehouse import DEFAULT_RACES_PER_BUCKET, Warehouse
+from paddock.plans.withdrawal import withdraw_drop
 from paddock.sources.drops import FeedTables, LandingFolders
 from paddock.streaming.incremental import ingest_new_files
 
@@ -36,8 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="apply pending drops through every job")
     reload = sub.add_parser("reload", help="apply one drop again through every job")
+    withdraw = sub.add_parser("withdraw", help="take one drop out of every stored table")
     reload.add_argument("file_date")
-    for r in (refresh, reload):
+    withdraw.add_argument("file_date")
+    for r in (refresh, reload, withdraw):
         r.add_argument("--warehouse", required=True)
         src = r.add_mutually_exclusive_group(required=True)
         src.add_argument("--feeds", help="folder of <feed>.parquet tables with file_date")
@@ -51,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--landing", required=True)
     s.add_argument("--warehouse", required=True)
     s.add_argument("--checkpoint", required=True)
-    for load in (refresh, reload, s):
+    for load in (refresh, reload, withdraw, s):
         load.add_argument("--races-per-bucket", type=int, default=DEFAULT_RACES_PER_BUCKET)
         load.add_argument("--data-source", default="")
         load.add_argument("--database-prefix", default="")
@@ -63,13 +68,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"paddock-{args.command}").getOrCreate()
     if args.command != "report":
         wh = Warehouse(root=args.warehouse, races_per_bucket=args.races_per_bucket, data_source=args.data_source)
-    if args.command in ("refresh", "reload"):
+    if args.command in ("refresh", "reload", "withdraw"):
         source = FeedTables(spark, args.feeds) if args.feeds else LandingFolders(spark, args.landing)
-        if args.command == "reload":
+        if args.command != "refresh":
             if args.file_date not in applied_drops(spark, wh):
                 print(f"not an applied drop: {args.file_date}", file=sys.stderr)
                 return 2
-            reload_drop(spark, wh, source, args.file_date)
+            change = reload_drop if args.command == "reload" else withdraw_drop
+            change(spark, wh, source, args.file_date)
             warehouse_counts(spark, wh).show(truncate=False)
         else:
             refresh_warehouse(spark, wh, source).show(truncate=False)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, RESULTS
 from paddock.functions.expressions import load_time_literal
 from paddock.operators.tables import overwrite_partitions, read_table, reset_layer, table_exists
-from paddock.plans import analytics, audits, forecast, history, names, pace, published, quality, reports, strength
+from paddock.plans import analytics, audits, forecast, history, names, pace, published, quality, reports, strength, withdrawal
 from paddock.plans.ingest import dedupe_results as _dedupe_results
 from paddock.plans.marts import constructor_standings as _constructor_standings
 from paddock.plans.marts import driver_standings as _driver_standings
@@ -228,14 +228,20 @@ def replay_latest_drop(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return out
 
 
-def _reloaded_copy(spark: SparkSession, feeds_dir: str, file_date: str, tag: str, data_source: str = "") -> Warehouse:
-    """A copy of the finished warehouse in which a new session has applied one drop again."""
+def _copy(spark: SparkSession, feeds_dir: str, tag: str, data_source: str = "") -> Warehouse:
+    """A copy of the finished warehouse's tables."""
     wh = warehouse(spark, feeds_dir)
     copy = replace(warehouse_for(spark, feeds_dir, tag=tag), data_source=data_source)
     for t in [*BY_TABLE, *MART_TABLES, "standings_history"]:
         layer = "processed" if t in BY_TABLE else "presentation"
         if table_exists(spark, wh.path(layer, t)):
             wh.copy_table(spark, layer, t, copy)
+    return copy
+
+
+def _reloaded_copy(spark: SparkSession, feeds_dir: str, file_date: str, tag: str, data_source: str = "") -> Warehouse:
+    """A copy of the finished warehouse in which a new session has applied one drop again."""
+    copy = _copy(spark, feeds_dir, tag, data_source)
     session = spark.newSession()
     _reload_drop(session, copy, FeedTables(session, feeds_dir), file_date)
     return copy
@@ -265,6 +271,17 @@ def reload_drop(
     )
 
 
+def withdraw_drop(spark: SparkSession, feeds_dir: str, file_date: str = "2021-04-18") -> DataFrame:
+    """Race results that change when one chosen drop is taken out of the warehouse.
+
+    The withdrawal runs on a copy, so the shared warehouse keeps the drop.
+    """
+    wh, copy = warehouse(spark, feeds_dir), _copy(spark, feeds_dir, "-withdrawal")
+    wh.copy_ledger(spark, copy)
+    withdrawal.withdraw_drop(spark, copy, FeedTables(spark, feeds_dir), file_date)
+    return withdrawal.withdrawn_results(*(w.presentation(spark, "race_results") for w in (wh, copy)))
+
+
 def publish_sql_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every stored table and both ranked boards by name in SQL; one row for each of their columns."""
     return published.describe_tables(spark, published.publish_tables(spark, warehouse(spark, feeds_dir)))

@@ -44,6 +44,7 @@ JOBS = {
     "season_points_gap": q.season_points_gap,
     "retirement_causes": q.retirement_causes,
     "reload_drop": q.reload_drop,
+    "withdraw_drop": q.withdraw_drop,
     "publish_sql_tables": q.publish_sql_tables,
     "driver_strength": q.driver_strength,
     "title_forecast": q.title_forecast,

@@ -28,7 +28,7 @@ merge otherwise) and AQE handles skewed key partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -150,16 +150,25 @@ def _write_back(
     worst, which the rerun of the load puts right, and never loses one.
     """
     emptied_possible = [v for v in touched if v not in set(src_parts)]
-    if not emptied_possible:
+    if emptied_possible:
+        replace_partitions(spark, layout, combined, emptied_possible, staging_root)
+    else:
         overwrite_partitions(combined, layout.path, layout.partition_col)
-        return
-    staged, stage = _staged(spark, combined, staging_root)
+
+
+def replace_partitions(
+    spark: SparkSession, layout: TableLayout, rows: DataFrame, replaced: Iterable, staging_root: str
+) -> None:
+    """Write ``rows`` over the partitions they fall into, and empty those of ``replaced`` that get none.
+
+    ``rows`` may be read from the table itself.
+    """
+    staged, stage = _staged(spark, rows, staging_root)
     try:
         written = set(_distinct_values(staged, layout.partition_col))
         overwrite_partitions(staged, layout.path, layout.partition_col)
-        for value in emptied_possible:
-            if value not in written:
-                empty_partition(staged, layout.path, layout.partition_col, value)
+        for value in set(replaced) - written:
+            empty_partition(staged, layout.path, layout.partition_col, value)
     finally:
         remove_scratch_path(spark, stage)
 

@@ -5,7 +5,7 @@ states what the query returns without the incremental machinery, so it can check
 Spark jobs. Queries whose output carries load times, or approximate figures, have none.
 """
 
-from paddock.plans import analytics, audits, history, ingest, marts, pace, quality, reports
+from paddock.plans import analytics, audits, history, ingest, marts, pace, quality, reports, withdrawal
 
 ORACLE_SQL = {
     "dedupe_results": ingest.DEDUPE_RESULTS_SQL,
@@ -54,6 +54,7 @@ ORACLE_SQL = {
     "pit_stop_summary": analytics.PIT_STOP_SUMMARY_SQL,
     "qualifying_best_lap": analytics.QUALIFYING_BEST_LAP_SQL,
     "lap_position_changes": analytics.LAP_POSITION_CHANGES_SQL,
+    "withdraw_drop": withdrawal.WITHDRAW_DROP_SQL,
     "dimension_history": history.DIMENSION_HISTORY_SQL,
     "scoring_streaks": pace.SCORING_STREAKS_SQL,
     "stint_pace": pace.STINT_PACE_SQL,

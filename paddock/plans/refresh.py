@@ -47,6 +47,12 @@ def _record(spark: SparkSession, wh: Warehouse, file_date: str, step: str) -> No
     touch(spark, f"{wh.ledger}/{file_date}/{step}")
 
 
+def record_applied(spark: SparkSession, wh: Warehouse, file_date: str) -> None:
+    """Mark every step of a drop as applied, so that no refresh loads it."""
+    for step in (*STEPS, DROP_APPLIED):
+        _record(spark, wh, file_date, step)
+
+
 def run_step(
     spark: SparkSession, wh: Warehouse, source, file_date: str, step: str, load_time: datetime, again: bool = False
 ) -> None:
@@ -158,6 +164,9 @@ def reload_drop(spark: SparkSession, wh: Warehouse, source, file_date: str) -> N
     """
     if file_date not in source.drops():
         raise ValueError(f"no drop of {file_date!r}")
+    withdrawn = wh.withdrawn_drops(spark)
+    if file_date in withdrawn:
+        wh.note_withdrawn(spark, withdrawn - {file_date})
     apply_drop(spark, wh, source, file_date, done=set(), again=True)
 
 

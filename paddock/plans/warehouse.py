@@ -5,6 +5,7 @@
     <root>/_staging/...           one-run scratch folders of the upserts
     <root>/_ledger/applied        which (drop, step) pairs are fully applied
     <root>/_ledger/partitions     which partitions each drop's upserts wrote and rewrote
+    <root>/_ledger/withdrawn      which drops were taken out again; the newest file counts
 
 Fact tables (and the scored results) are partitioned by a hidden bucket of race_id,
 ``race_id DIV races_per_bucket``: race ids follow the calendar, so a weekly drop's new
@@ -37,6 +38,7 @@ from paddock.operators.tables import (
     read_table,
     shared_root,
     table_exists,
+    touch,
     write_lines,
 )
 from paddock.operators.upsert import TableLayout, partition_filter
@@ -136,6 +138,26 @@ class Warehouse:
         values = {line for name in list_files(spark, folder) for line in read_lines(spark, f"{folder}/{name}")}
         return sorted((int(v) if v else None for v in values), key=lambda v: (v is None, v))
 
+    def withdrawn_drops(self, spark: SparkSession) -> set[str]:
+        """Drops that were loaded and taken out again."""
+        folder = f"{self.root.rstrip('/')}/_ledger/withdrawn"
+        notes = list_files(spark, folder)
+        return {d for d in read_lines(spark, f"{folder}/{notes[-1]}") if d} if notes else set()
+
+    def note_withdrawn(self, spark: SparkSession, drops: set[str]) -> None:
+        folder = f"{self.root.rstrip('/')}/_ledger/withdrawn"
+        write_lines(spark, f"{folder}/{len(list_files(spark, folder)):09d}", sorted(drops))
+
+    def copy_ledger(self, spark: SparkSession, to: "Warehouse") -> None:
+        """Tell a copy of the tables which drops it holds and which partitions they wrote."""
+        for file_date in list_dirs(spark, self.ledger):
+            for step in list_files(spark, f"{self.ledger}/{file_date}"):
+                touch(spark, f"{to.ledger}/{file_date}/{step}")
+            for table in list_dirs(spark, f"{self.root.rstrip('/')}/_ledger/partitions/{file_date}"):
+                noted = [self.noted_partitions(spark, file_date, table, kind) for kind in ("written", "rewritten")]
+                to.note_partitions(spark, file_date, table)(*noted)
+        to.note_withdrawn(spark, self.withdrawn_drops(spark))
+
     def written_by(self, spark: SparkSession, table: str, file_date: str) -> DataFrame:
         """Rows of an upserted processed table that a drop wrote, read from the partitions it wrote."""
         layout = self.layout(table)
