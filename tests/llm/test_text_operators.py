@@ -142,6 +142,23 @@ def test_token_counts_across_blocks_and_from_flat_files(spark, scratch):
     assert sorted((r.document, r.n_tokens) for r in counts) == [(0, 7), (1, 20), (2, 1)]
 
 
+def test_long_token_files_are_read_in_ranges_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_counts, "TASK_BYTES", 64)
+    chance, expected = random.Random(5), {}
+    for name, separators in (("empty", 0), ("open end", 0.1), ("none", 0), ("many", 0.7), ("few", 0.01)):
+        ids = [9 if chance.random() < separators else chance.randrange(10, 99) for _ in range(0 if name == "empty" else 999)]
+        np.array(ids, "<u4").tofile(os.path.join(scratch, name))
+        documents, open_document = [0], False
+        for i in ids:
+            documents, open_document = ([*documents, 0], False) if i == 9 else ([*documents[:-1], documents[-1] + 1], True)
+        expected |= {(name, at): n for at, n in enumerate(documents if open_document else documents[:-1])}
+    blocks = token_counts.read_token_files(spark, scratch, width=4, block_tokens=7)
+    assert blocks.rdd.getNumPartitions() > 100
+    counts = token_counts.count_tokens(blocks, 9, width=4).collect()
+    assert {(os.path.basename(r.file), r.document): r.n_tokens for r in counts} == expected
+    assert len(counts) == len(expected)
+
+
 def test_relative_links_are_resolved_against_their_page(spark):
     targets = ["/en/page", "//other.org/x", "next", "HTTP://Abs.org/", "mailto:a@b.c", "//[bad"]
     pages = [("https://a.org/b/c?q", f'<link rel="canonical" href="{t}">') for t in targets]
