@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.feeds import ALL_FEEDS, BY_TABLE, PRESENTATION_DDL, RESULTS
 from paddock.functions.expressions import load_time_literal
 from paddock.operators.tables import overwrite_partitions, read_table, reset_layer, table_exists
-from paddock.plans import analytics, audits, forecast, history, names, pace, published, quality, reports, strength, withdrawal
+from paddock.plans import analytics, audits, forecast, history, names, pace, published, quality, reports, sketches, strength, withdrawal
 from paddock.plans.ingest import dedupe_results as _dedupe_results
 from paddock.plans.marts import constructor_standings as _constructor_standings
 from paddock.plans.marts import driver_standings as _driver_standings
@@ -534,6 +534,15 @@ def lap_time_percentiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.lap_time_percentiles(_processed(spark, feeds_dir, "lap_times"), _processed(spark, feeds_dir, "races"))
 
 
+def lap_time_sketches(
+    spark: SparkSession, feeds_dir: str, first_season: int | None = None, last_season: int | None = None
+) -> DataFrame:
+    """Approximate percentiles of each circuit's lap times over any range of seasons, from stored sketches."""
+    wh = warehouse(spark, feeds_dir)
+    sketches.refresh_lap_sketches(spark, wh)
+    return sketches.circuit_percentiles(sketches.stored_sketches(spark, wh), first_season, last_season)
+
+
 # ---------------------------------------------------------------- drivers, form and pace
 
 

@@ -73,6 +73,7 @@ JOBS = {
     "qualifying_best_lap": q.qualifying_best_lap,
     "lap_position_changes": q.lap_position_changes,
     "lap_time_percentiles": q.lap_time_percentiles,
+    "lap_time_sketches": q.lap_time_sketches,
     "feed_quality_report": q.feed_quality_report,
     "quarantine_unmatched_results": q.quarantine_unmatched_results,
 }

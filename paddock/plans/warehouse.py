@@ -135,8 +135,21 @@ class Warehouse:
     def noted_partitions(self, spark: SparkSession, file_date: str, table: str, kind: str = "rewritten") -> list:
         """Partitions (whole numbers or None) that a drop's upserts gave rows to, or rewrote."""
         folder = self._partition_notes(file_date, table, kind)
-        values = {line for name in list_files(spark, folder) for line in read_lines(spark, f"{folder}/{name}")}
-        return sorted((int(v) if v else None for v in values), key=lambda v: (v is None, v))
+        values = {v for name in list_files(spark, folder) for v in self._noted(spark, f"{folder}/{name}")}
+        return sorted(values, key=lambda v: (v is None, v))
+
+    def _noted(self, spark: SparkSession, path: str) -> list:
+        return [int(v) if v else None for v in read_lines(spark, path)]
+
+    def rewrites(self, spark: SparkSession, table: str) -> list[str]:
+        """Every change of an upserted table so far, each by the name of its note: ``drop/file``."""
+        drops = list_dirs(spark, f"{self.root.rstrip('/')}/_ledger/partitions")
+        return [f"{d}/{name}" for d in drops for name in list_files(spark, self._partition_notes(d, table, "rewritten"))]
+
+    def read_note(self, spark: SparkSession, table: str, note: str) -> list:
+        """The partitions that one of the ``rewrites`` replaced."""
+        file_date, name = note.split("/")
+        return self._noted(spark, f"{self._partition_notes(file_date, table, 'rewritten')}/{name}")
 
     def withdrawn_drops(self, spark: SparkSession) -> set[str]:
         """Drops that were loaded and taken out again."""
