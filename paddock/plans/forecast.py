@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paddock.operators.tables import RoundCopy
 
 ENDINGS = 16_000  # a chance is off by 0.004 at most in two of three forecasts
+TASKS = 400  # among which the endings are dealt: few enough endings in each for their totals to fit into memory
 
 
 def title_forecast(results: DataFrame, races: DataFrame, season: int = 2021, endings: int = ENDINGS) -> DataFrame:
@@ -31,16 +32,21 @@ def title_forecast(results: DataFrame, races: DataFrame, season: int = 2021, end
     left = calendar.count() - n
     now = scores.dropna(subset=["driver_id"]).groupBy("driver_id").agg(F.sum("points").alias("points_now"))
 
-    # What happens in all endings alike is summed before it is joined: how often each ending repeats each race.
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    repeats = spark.range(0, endings, numPartitions=slots).withColumnRenamed("id", "ending")
-    repeats = repeats.select("ending", F.explode(F.sequence(F.lit(1), F.lit(left))).alias("slot")) if left else repeats.limit(0).selectExpr("ending", "1 AS slot")
-    repeats = repeats.groupBy("ending", F.pmod(F.xxhash64("ending", "slot"), F.lit(max(n, 1))).alias("number")).agg(F.count("*").alias("times"))
+    # Whoever ends below the worst ending of today's third driver has three drivers ahead.
+    worst = left * min(0, scores.agg(F.min("points")).first()[0] or 0)
+    leaders = now.orderBy(F.desc("points_now")).limit(3).collect()
+    in_reach = F.col("total") >= leaders[2]["points_now"] + worst if len(leaders) == 3 else F.lit(True)
+
+    # All rows of an ending are made and counted in one task, so only the numbers of the endings are shuffled. The
+    # points so far count as one more race, number -1, that every ending holds once.
     scored = scores.where("points <> 0 AND driver_id IS NOT NULL").join(played, "race_id").select("number", "driver_id", "points")
-    won = repeats.join(scored, "number").select("ending", "driver_id", (F.col("times") * F.col("points")).alias("points"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(endings - 1).cast("bigint"))).alias("ending")
-    start = now.select(every, "driver_id", F.col("points_now").alias("points"))
-    totals = won.union(start).groupBy("ending", "driver_id").agg(F.sum("points").alias("total"))
+    scored = scored.union(now.select(F.lit(-1).alias("number"), "driver_id", F.col("points_now").alias("points")))
+    slots = F.explode(F.sequence(F.lit(0), F.lit(left))).alias("slot")
+    repeats = spark.range(endings).withColumnRenamed("id", "ending").repartition(TASKS, "ending").select("ending", slots)
+    drawn = F.when(F.col("slot") == 0, -1).otherwise(F.pmod(F.xxhash64("ending", F.col("slot")), F.lit(max(n, 1))))
+    repeats = repeats.select("ending", drawn.alias("number"))
+    won = repeats.join(F.broadcast(scored), "number")
+    totals = won.groupBy("ending", "driver_id").agg(F.sum("points").alias("total")).where(in_reach)
 
     table = Window.partitionBy("ending")
     placed = totals.withColumn("place", F.rank().over(table.orderBy(F.desc("total")))).where("place <= 3")
