@@ -46,12 +46,13 @@ def neutralised_laps(lap_times: DataFrame, slowdown: float = 1.2) -> DataFrame:
     drivers or more have a time. One slow driver does not move a median. Unbroken runs of such
     laps are the race's phases, numbered from 1.
     """
-    timed = lap_times.dropna(subset=["race_id", "driver_id", "lap", "milliseconds"])
+    columns = ["race_id", "driver_id", "lap", "milliseconds"]
+    timed = lap_times.select(*columns).dropna().repartition("race_id")  # the only shuffle: all that follows stays within a race
     laps = timed.groupBy("race_id", "lap").agg(
-        F.count_distinct("driver_id").alias("drivers"), F.median("milliseconds").alias("median_ms")
+        F.size(F.collect_set("driver_id")).cast("bigint").alias("drivers"), F.median("milliseconds").alias("median_ms")
     )
-    usual = laps.groupBy("race_id").agg(F.median("median_ms").alias("usual_ms"))
-    laps = laps.join(usual, "race_id").withColumn("pace_ratio", F.try_divide("median_ms", "usual_ms"))
+    usual = F.median("median_ms").over(Window.partitionBy("race_id"))
+    laps = laps.withColumn("pace_ratio", F.try_divide("median_ms", usual))
     slow = F.coalesce((F.col("pace_ratio") >= slowdown) & (F.col("drivers") >= 3), F.lit(False))
     laps = laps.withColumn("neutralised", slow)
     order = Window.partitionBy("race_id", "neutralised").orderBy("lap")
